@@ -21,12 +21,12 @@ from __future__ import annotations
 import numpy as np
 
 BOUND = 0.9995
-GRID = np.linspace(-0.95, 0.95, 20)
+GRID = np.linspace(-0.95, 0.95, 14)
 STARTS = 2
-ITERATIONS = 48
+ITERATIONS = 36
 FIRST_STEP = 0.05
 FLAT_PENALTY = 1e-9
-CHUNK = 1024
+CHUNK = 128
 
 _DIRECTIONS = np.array([(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)], dtype=np.float64)
 

@@ -30,7 +30,7 @@ MIN_N = PERIOD + 2
 BOUND = 0.99
 ITERATIONS = 40
 FIRST_STEP = 0.1
-CHUNK = 512
+CHUNK = 128
 _START_GRID = np.array(list(itertools.product((-0.5, 0.0, 0.5), repeat=4)), dtype=np.float64)
 _DIRECTIONS = np.vstack([np.eye(4), -np.eye(4)])
 

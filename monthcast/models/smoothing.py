@@ -17,7 +17,7 @@ import itertools
 import numpy as np
 
 PERIOD = 12
-CHUNK = 512
+CHUNK = 128
 _RHO_L = (0.1, 0.3, 0.5, 0.7, 0.9)
 _RHO_B = (0.05, 0.2, 0.5)
 _RHO_S = (0.05, 0.2, 0.5)

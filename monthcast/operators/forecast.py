@@ -49,30 +49,44 @@ def observed_values(metric: str) -> Column:
     return series_struct(metric)["ys"]
 
 
-def naive_expr(metric: str) -> Column:
-    ys = observed_values(metric)
+def naive_of(ys: Column) -> Column:
+    """The last value of a series array; null when it is empty."""
     return F.when(F.size(ys) > 0, F.element_at(ys, -1))
 
 
-def moving_average_expr(metric: str, window: int = MOVING_AVERAGE_WINDOW) -> Column:
+def moving_average_of(ys: Column, window: int = MOVING_AVERAGE_WINDOW) -> Column:
     """Mean of the last ``window`` values (observations, not months), of all when fewer; null if none.
 
     The values are summed oldest first, then divided by their count.
     """
-    ys = observed_values(metric)
     tail = F.slice(ys, F.greatest(F.size(ys) - (window - 1), F.lit(1)), window)
     total = F.aggregate(tail, F.lit(0.0), lambda acc, y: acc + y)
     return F.when(F.size(ys) > 0, total / F.size(tail))
 
 
+def naive_expr(metric: str) -> Column:
+    return naive_of(observed_values(metric))
+
+
+def moving_average_expr(metric: str, window: int = MOVING_AVERAGE_WINDOW) -> Column:
+    return moving_average_of(observed_values(metric), window)
+
+
+def _native_pred(model: str, ys: Column, window: int) -> Column:
+    return naive_of(ys) if model == "naive" else moving_average_of(ys, window)
+
+
 def native_forecasts(
     histories: DataFrame, targets, model: str, key: str = KEY, window: int = MOVING_AVERAGE_WINDOW, carry=(),
 ) -> DataFrame:
-    if model == "naive":
-        cols = [naive_expr(m).alias(pred_col(m)) for m in targets]
-    else:
-        cols = [moving_average_expr(m, window).alias(pred_col(m)) for m in targets]
-    return eligible(histories).select(key, *cols, *[c.alias(name) for name, c, _ in carry])
+    """Naive or moving-average forecasts. Each series array is built once, in its own projection, and
+    the forecasts read it from there (array lambdas are interpreted, so they are not repeated)."""
+    carried = [name for name, _, _ in carry]
+    series = eligible(histories).select(
+        key, *[observed_values(m).alias(f"_ys_{m}") for m in targets], *[c.alias(name) for name, c, _ in carry]
+    )
+    cols = [_native_pred(model, F.col(f"_ys_{m}"), window).alias(pred_col(m)) for m in targets]
+    return series.select(key, *cols, *carried)
 
 
 def _month_index(d: Column) -> Column:
@@ -96,8 +110,8 @@ def fit_inputs(histories: DataFrame, targets, key: str = KEY, with_meta: bool =
 
 
 def _series_meta(metric: str) -> list[Column]:
-    s = series_struct(metric)
-    return [F.size(s["ys"]).alias(f"n_{metric}"), F.element_at(s["dss"], -1).alias(f"d_{metric}")]
+    obs = F.filter("hist", lambda x: x[metric].isNotNull())
+    return [F.size(obs).alias(f"n_{metric}"), F.element_at(obs, -1)[DATE].alias(f"d_{metric}")]
 
 
 def _fit_batches(model: str, targets: list[str], key: str, params: dict, passthrough=()):
@@ -198,9 +212,12 @@ def forecast_long(histories: DataFrame, targets, model: str, key: str = KEY) ->
     """
     targets = ordered_targets(targets)
     if model in NATIVE_MODELS:
-        pred = naive_expr if model == "naive" else moving_average_expr
-        wide = eligible(histories).select(
-            key, *[pred(m).alias(pred_col(m)) for m in targets], *[c for m in targets for c in _series_meta(m)]
+        series = eligible(histories).select(
+            key, *[observed_values(m).alias(f"_ys_{m}") for m in targets], *[c for m in targets for c in _series_meta(m)]
+        )
+        wide = series.select(
+            key, *[_native_pred(model, F.col(f"_ys_{m}"), MOVING_AVERAGE_WINDOW).alias(pred_col(m)) for m in targets],
+            *[c for m in targets for c in (f"n_{m}", f"d_{m}")],
         )
     else:
         wide = fitted_forecasts(histories, targets, model, key, with_meta=True)

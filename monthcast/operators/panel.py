@@ -28,12 +28,16 @@ def _file_order() -> Column:
 
 
 def kept_lines(raw: DataFrame, key: str = KEY) -> DataFrame:
-    """Listing lines the panel keeps: key, Year and Month present, each (src_file, src_line) once."""
+    """Listing lines the panel keeps: key, Year and Month present, each (src_file, src_line) once.
+
+    Copies of a line are identical in every column, so removing them is a ``distinct`` over the
+    pruned columns: a hash aggregate keyed by the whole row, combined map-side before its shuffle.
+    """
     cols = [key, "Year", "Month", "Rank", *METRICS, "src_file", "src_line"]
     return (
         raw.select(*cols)
         .where(present_key(F.col(key)) & F.col("Year").isNotNull() & F.col("Month").isNotNull())
-        .dropDuplicates(["src_file", "src_line"])
+        .distinct()
     )
 
 

@@ -181,7 +181,7 @@ def forecast_backtest_one_step(spark: SparkSession, root: str) -> DataFrame:
     j = h.crossJoin(last)
     train = F.filter("hist", lambda x: x[DATE] < F.col("_h"))
     at_h = F.filter("hist", lambda x: x[DATE] == F.col("_h"))
-    j = j.select(KEY, train.alias("hist"), F.element_at(at_h, 1)["Avg_viewers"].alias("actual"))
+    j = j.select(KEY, train.alias("hist"), F.try_element_at(at_h, F.lit(1))["Avg_viewers"].alias("actual"))
     j = j.where((F.size("hist") >= 2) & F.col("actual").isNotNull())
     preds = F.array(
         F.struct(F.lit("naive").alias("model"), naive_expr("Avg_viewers").alias("pred")),
