@@ -191,6 +191,13 @@ def forecast_backtest_one_step(spark: SparkSession, root: str) -> DataFrame:
     return out.select(KEY, "p.model", "actual", "p.pred", (F.col("p.pred") - F.col("actual")).alias("error"))
 
 
+def forecast_status_arima(spark: SparkSession, root: str) -> DataFrame:
+    """ARIMA forecasts as a long table with each series' forecast month, length and fit status."""
+    from ..operators.forecast import forecast_long
+
+    return forecast_long(_histories(spark, root), list(METRICS), "arima")
+
+
 def arima_fit_parameters(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.arima_parameters(_series(spark, root), min_n=10)
 
