@@ -3,8 +3,8 @@
 The panel has one row per (Game, month start ``ds``). It is the input of every forecast and ranking job.
 
 Plan shape: the raw listing rows are pruned and filtered at the Parquet scan, re-delivered lines are
-removed by a shuffle on the line identity (well spread, since identities are nearly unique), and the
-(Game, ds) groups are collapsed by a partial-then-final hash aggregate. The partial aggregate runs
+removed by a hash ``distinct`` (well spread, since line identities are nearly unique), and the
+(Game, ds) groups are collapsed by partial-then-final hash aggregates. The partial aggregate runs
 before the shuffle, so a hot game that holds a large share of all rows sends one partial row per map
 task per month instead of all of its rows.
 
@@ -16,17 +16,13 @@ without further shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import month_label, month_start, months_between_whole, nan_to_null, present_key
 from ..schema import DATE, KEY, METRICS
 
 
-def _file_order() -> Column:
-    return F.struct(F.col("src_file"), F.col("src_line"))
-
-
 def kept_lines(raw: DataFrame, key: str = KEY) -> DataFrame:
     """Listing lines the panel keeps: key, Year and Month present, each (src_file, src_line) once.
 
@@ -44,17 +40,30 @@ def kept_lines(raw: DataFrame, key: str = KEY) -> DataFrame:
 def collapse_months(lines: DataFrame, key: str = KEY, metrics=METRICS) -> DataFrame:
     """One row per (key, month start) from deduplicated listing lines.
 
-    Metrics are means ignoring null and NaN. Year, Month and Rank take the first non-null value in file
-    order, the smallest (src_file, src_line).
+    Metrics are means ignoring null and NaN. Rank takes the first non-null value in file order, the
+    smallest (src_file, src_line); Year and Month are those of the month itself, which is what the first
+    value in file order is, since every kept line has both.
+
+    The means are one hash aggregate over (key, ds). The first Rank is found in two steps that keep
+    fixed-width buffers: the first line per (key, ds, file) by line number (a hash aggregate, combined
+    map-side), then the first file per (key, ds) over those few rows. Both results are partitioned by
+    (key, ds), so joining them needs no further exchange of the raw rows.
     """
-    order = _file_order()
-    firsts = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("Year", "Month", "Rank")]
-    means = [F.avg(nan_to_null(F.col(m))).alias(m) for m in metrics]
-    return (
-        lines.withColumn(DATE, month_start(F.col("Year"), F.col("Month")))
-        .groupBy(key, DATE)
-        .agg(*firsts, *means)
-        .select(key, DATE, F.col("Year").cast("int"), F.col("Month").cast("int"), F.col("Rank").cast("int"), *metrics)
+    # ds is never null for kept lines; stating it on both branches keeps their deduplication subtrees
+    # identical (the join would otherwise add it to one side only), so the raw shuffle is reused.
+    lines = lines.withColumn(DATE, month_start(F.col("Year"), F.col("Month"))).where(F.col(DATE).isNotNull())
+    means = lines.groupBy(key, DATE).agg(*[F.avg(nan_to_null(F.col(m))).alias(m) for m in metrics])
+    # No filter on Rank here: a filter would be pushed below the deduplication and split it into a
+    # second scan and shuffle of the raw rows. Null ranks are skipped through a null ordering instead.
+    per_file = lines.groupBy(key, DATE, "src_file").agg(
+        F.min_by("Rank", F.when(F.col("Rank").isNotNull(), F.col("src_line"))).alias("Rank")
+    )
+    first_rank = per_file.groupBy(key, DATE).agg(
+        F.min_by("Rank", F.when(F.col("Rank").isNotNull(), F.col("src_file"))).alias("Rank")
+    )
+    out = means.join(first_rank, [key, DATE], "left")
+    return out.select(
+        key, DATE, F.year(DATE).alias("Year"), F.month(DATE).alias("Month"), F.col("Rank").cast("int"), *metrics
     )
 
 
