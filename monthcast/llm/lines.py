@@ -53,6 +53,17 @@ def probe_keys(line: bytes, edits: int) -> list[int]:
     return keys
 
 
+def parities(line: bytes) -> int:
+    """Which of 32 classes of bytes (low bits) and 32 classes of byte pairs (high bits) occur an odd number of times.
+
+    One edit changes two of the low bits and four of the high bits at most.
+    """
+    octets = np.frombuffer(line, np.uint8).astype(np.uint64)
+    pairs = (octets[:-1] * np.uint64(7) + octets[1:]) % np.uint64(32) + np.uint64(32)
+    one = np.uint64(1)
+    return int(np.bitwise_xor.reduce(one << octets % np.uint64(32)) ^ np.bitwise_xor.reduce(one << pairs))
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether the edit distance of a and b is `edits` or less.
 
@@ -106,13 +117,17 @@ def occurrences(rows: DataFrame) -> DataFrame:
 
 
 def near_candidates(rows: DataFrame, edits: int) -> DataFrame:
-    """(a, b): hashes of lines that share a segment in a possible place. A task emits each of its lines once."""
+    """(a, b): hashes of lines that share a segment in a possible place. A task emits each of its lines once.
+
+    Lines that share a segment but differ in more bytes than `edits` can change are not paired: many
+    copies of a line with another word each would otherwise all meet.
+    """
 
     def keys_by(make):
         def run(batches):
             seen: set[int] = set()
             for batch in batches:
-                keys, lines = [], []
+                keys, lines, odd = [], [], []
                 for text in batch.column(1).to_pylist():
                     for _, line, h in _lines(text):
                         if len(line) >= MIN_NEAR_BYTES and h not in seen:
@@ -120,13 +135,17 @@ def near_candidates(rows: DataFrame, edits: int) -> DataFrame:
                             own = make(line, edits)
                             keys += own
                             lines += [h] * len(own)
-                yield _batch({"key": keys, "line": lines})
+                            odd += [parities(line)] * len(own)
+                yield _batch({"key": keys, "line": lines, "odd": odd})
 
         return run
 
-    index = rows.mapInArrow(keys_by(index_keys), "key long, line long").withColumnRenamed("line", "a")
-    probes = rows.mapInArrow(keys_by(probe_keys), "key long, line long").withColumnRenamed("line", "b")
-    return index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    index = rows.mapInArrow(keys_by(index_keys), "key long, line long, odd long").withColumnsRenamed({"line": "a", "odd": "odd_a"})
+    probes = rows.mapInArrow(keys_by(probe_keys), "key long, line long, odd long").withColumnsRenamed({"line": "b", "odd": "odd_b"})
+    changed = F.col("odd_a").bitwiseXOR(F.col("odd_b"))
+    singles, pairs = F.bit_count(changed.bitwiseAND(F.lit((1 << 32) - 1))), F.bit_count(F.shiftrightunsigned(changed, 32))
+    similar = (F.col("a") != F.col("b")) & (singles <= 2 * edits) & (pairs <= 4 * edits)
+    return index.join(probes, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_lines(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:
