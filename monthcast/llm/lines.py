@@ -145,7 +145,7 @@ def near_candidates(rows: DataFrame, edits: int) -> DataFrame:
     changed = F.col("odd_a").bitwiseXOR(F.col("odd_b"))
     singles, pairs = F.bit_count(changed.bitwiseAND(F.lit((1 << 32) - 1))), F.bit_count(F.shiftrightunsigned(changed, 32))
     similar = (F.col("a") != F.col("b")) & (singles <= 2 * edits) & (pairs <= 4 * edits)
-    return index.join(probes, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return index.hint("merge").join(probes, "key").where(similar).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_lines(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:

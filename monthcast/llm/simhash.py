@@ -66,7 +66,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     index = prints.select("bits", F.explode(table).alias("x")).select("x.bit", F.col("bits").bitwiseAND(F.col("x.mask")).alias("variant"), "bits")
     a, b = index.withColumnRenamed("bits", "bits_a"), index.withColumnRenamed("bits", "bits_b")
     near = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= max_bits
-    return a.join(b, (a.bit == b.bit) & (a.variant == b.variant) & (a.bits_a < b.bits_b) & near).select("bits_a", "bits_b").distinct()
+    # the index is many times its table's size, which Spark would judge a broadcast by
+    return a.hint("merge").join(b, (a.bit == b.bit) & (a.variant == b.variant) & (a.bits_a < b.bits_b) & near).select("bits_a", "bits_b").distinct()
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
