@@ -45,11 +45,23 @@ def _design(y: np.ndarray, p: int, nobs: int):
 
 
 def _ols(X, z):
-    beta, _, rank, _ = np.linalg.lstsq(X, z, rcond=None)
-    if rank < X.shape[1]:
+    """(t-value of the level, sum of squared residuals), or None for a singular design.
+
+    Columns are scaled to unit length and solved by QR, so the size of the values does not matter.
+    """
+    size = np.linalg.norm(X, axis=0)
+    if not np.all(size > 0):
+        return None
+    Q, R = np.linalg.qr(X / size)
+    if np.abs(np.diag(R)).min() < 1e-10:
         return None
-    resid = z - X @ beta
-    return beta, float(resid @ resid)
+    inverse = np.linalg.inv(R)
+    beta = inverse @ (Q.T @ z)
+    resid = z - X / size @ beta
+    ssr = float(resid @ resid)
+    dof = len(z) - X.shape[1]
+    se = math.sqrt(ssr / dof) * float(np.linalg.norm(inverse[1])) if dof > 0 else 0.0
+    return (float(beta[1]) / se if se > 0 else math.nan), ssr
 
 
 def adf(y: np.ndarray):
@@ -58,6 +70,7 @@ def adf(y: np.ndarray):
     n = len(y)
     if n < 4 or not np.all(np.isfinite(y)) or np.all(y == y[0]):
         return None
+    y = (y - y.mean()) / y.std()  # the statistic does not depend on level or unit
     maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 2)
     if maxlag < 0:
         return None
@@ -87,12 +100,5 @@ def adf(y: np.ndarray):
     fit = _ols(X, z)
     if fit is None:
         return None
-    beta, ssr = fit
-    dof = nfull - X.shape[1]
-    s2 = ssr / dof
-    cov = np.linalg.pinv(X.T @ X) * s2
-    se = math.sqrt(cov[1, 1]) if cov[1, 1] > 0 else 0.0
-    if se == 0.0 or not math.isfinite(se):
-        return None
-    tau = float(beta[1] / se)
-    return tau, p, mackinnon_p(tau)
+    tau = fit[0]
+    return (tau, p, mackinnon_p(tau)) if math.isfinite(tau) else None

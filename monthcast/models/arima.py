@@ -12,7 +12,7 @@ With the noise variance concentrated out (sigma2 = S / m, S = sum e_t^2 / r_{t-1
 likelihood minimises m log(S / m) + sum log r_{t-1}. The forecast is the last value plus w_hat_{m+1}.
 
 The search is vectorised over many series and many candidate parameters at once: a coarse grid, then
-a compass search from the best grid points with halving steps. A tiny penalty on phi^2 + theta^2 picks
+a compass search from the grid's lowest local minima until the steps vanish. A tiny penalty on phi^2 + theta^2 picks
 (0, 0) when the likelihood is flat (a single difference).
 """
 
@@ -20,11 +20,11 @@ from __future__ import annotations
 
 import numpy as np
 
-BOUND = 0.9995
-GRID = np.linspace(-0.95, 0.95, 14)
-STARTS = 2
-ITERATIONS = 36
+BOUND = 1 - 1e-7
+GRID = np.concatenate([[-0.9995, -0.99], np.linspace(-0.95, 0.95, 14), [0.99, 0.9995]])
+STARTS = 4
 FIRST_STEP = 0.05
+LAST_STEP = 1e-6
 FLAT_PENALTY = 1e-9
 CHUNK = 128
 
@@ -70,6 +70,43 @@ def _pack(diffs):
     return W, F, lens
 
 
+def _separate_minima(obj):
+    """For each series, the STARTS lowest grid points that no neighbour undercuts; the lowest one fills up."""
+    B, n, _ = obj.shape
+    around = np.pad(obj, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
+    near = np.min([around[:, 1 + i : 1 + i + n, 1 + j : 1 + j + n] for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j], axis=0)
+    low = np.where(obj <= near, obj, np.inf).reshape(B, -1)
+    order = np.argsort(low, axis=1, kind="stable")[:, :STARTS]
+    return np.where(np.isfinite(np.take_along_axis(low, order, axis=1)), order, order[:, :1])
+
+
+def _descend(W, F, lens, p, q):
+    """Compass search from (p, q); steps grow along a descent and halve where none is left. Returns (objective, p, q)."""
+    cur = _objective(W, F, lens, p[:, None], q[:, None])[0][:, 0]
+    h = np.full(len(p), FIRST_STEP)
+    while len(a := np.flatnonzero(h > LAST_STEP)):
+        cp = np.clip(p[a, None] + h[a, None] * _DIRECTIONS[:, 0], -BOUND, BOUND)
+        cq = np.clip(q[a, None] + h[a, None] * _DIRECTIONS[:, 1], -BOUND, BOUND)
+        o = _objective(W[a], F[a], lens[a], cp, cq)[0]
+        k = np.argmin(o, axis=1)
+        rows = np.arange(len(a))
+        better = o[rows, k] < cur[a] - 1e-9
+        go = a[better]
+        p[go], q[go], cur[go] = cp[rows, k][better], cq[rows, k][better], o[rows, k][better]
+        h[a] = np.where(better, np.minimum(2 * h[a], FIRST_STEP), h[a] / 2)
+    return cur, p, q
+
+
+def _fit_each(diffs):
+    """Fit a chunk; if that fails, its series one by one, so that only the failing ones get nulls."""
+    try:
+        return _fit_chunk(diffs)
+    except (FloatingPointError, ValueError, np.linalg.LinAlgError):
+        if len(diffs) == 1:
+            return (np.full(1, np.nan),) * 4
+        return tuple(np.concatenate(x) for x in zip(*(_fit_each([d]) for d in diffs)))
+
+
 def _fit_chunk(diffs):
     """Best (phi, theta, sigma2, w_next) per difference series; all series have at least one value."""
     W, F, lens = _pack(diffs)
@@ -77,30 +114,10 @@ def _fit_chunk(diffs):
     gp, gt = np.meshgrid(GRID, GRID, indexing="ij")
     gp, gt = gp.ravel(), gt.ravel()
     obj, _, _ = _objective(W, F, lens, np.broadcast_to(gp, (B, gp.size)).copy(), np.broadcast_to(gt, (B, gt.size)).copy())
-    order = np.argsort(obj, axis=1, kind="stable")[:, :STARTS]
     best = None
-    for s in range(STARTS):
-        idx = order[:, s]
-        p, q = gp[idx].copy(), gt[idx].copy()
-        cur, _, _ = _objective(W, F, lens, p[:, None], q[:, None])
-        cur = cur[:, 0]
-        h = np.full(B, FIRST_STEP)
-        for _ in range(ITERATIONS):
-            cp = np.clip(p[:, None] + h[:, None] * _DIRECTIONS[:, 0], -BOUND, BOUND)
-            cq = np.clip(q[:, None] + h[:, None] * _DIRECTIONS[:, 1], -BOUND, BOUND)
-            o, _, _ = _objective(W, F, lens, cp, cq)
-            k = np.argmin(o, axis=1)
-            ob = o[np.arange(B), k]
-            better = ob < cur
-            p = np.where(better, cp[np.arange(B), k], p)
-            q = np.where(better, cq[np.arange(B), k], q)
-            cur = np.where(better, ob, cur)
-            h = np.where(better, h, h / 2.0)
-        if best is None:
-            best = (cur, p, q)
-        else:
-            take = cur < best[0]
-            best = (np.where(take, cur, best[0]), np.where(take, p, best[1]), np.where(take, q, best[2]))
+    for idx in _separate_minima(obj.reshape(B, len(GRID), len(GRID))).T:
+        found = _descend(W, F, lens, gp[idx].copy(), gt[idx].copy())
+        best = found if best is None else tuple(np.where(found[0] < best[0], new, old) for new, old in zip(found, best))
     cur, p, q = best
     o, S, what = _objective(W, F, lens, p[:, None], q[:, None])
     ok = np.isfinite(o[:, 0])
@@ -112,8 +129,8 @@ def _fit_chunk(diffs):
 def fit_arima(ys):
     """Fit every series of ``ys`` (list of 1-D arrays). Returns dict of arrays phi, theta, sigma2, pred.
 
-    Series shorter than 2 get nulls (NaN). All-zero differences give the last value as the forecast and
-    null parameters.
+    Series shorter than 2 get nulls (NaN). A single difference, or only zero ones, give the last value as
+    the forecast and null parameters.
     """
     n = len(ys)
     phi = np.full(n, np.nan)
@@ -125,17 +142,14 @@ def fit_arima(ys):
         if len(y) < 2 or not np.all(np.isfinite(y)):
             continue
         d = np.diff(y)
-        if np.all(d == 0):
+        if len(d) == 1 or np.all(d == 0):
             pred[i] = y[-1]
             continue
         todo.append(i)
     todo.sort(key=lambda i: len(ys[i]))
     for start in range(0, len(todo), CHUNK):
         idx = todo[start : start + CHUNK]
-        try:
-            p, q, s2, wn = _fit_chunk([np.diff(ys[i]) for i in idx])
-        except (FloatingPointError, ValueError, np.linalg.LinAlgError):
-            continue
+        p, q, s2, wn = _fit_each([np.diff(ys[i]) for i in idx])
         for j, i in enumerate(idx):
             phi[i], theta[i], sigma2[i] = p[j], q[j], s2[j]
             pred[i] = ys[i][-1] + wn[j] if np.isfinite(wn[j]) else np.nan

@@ -111,7 +111,7 @@ def fit_inputs(histories: DataFrame, targets, key: str = KEY, with_meta: bool =
 
 def _series_meta(metric: str) -> list[Column]:
     obs = F.filter("hist", lambda x: x[metric].isNotNull())
-    return [F.size(obs).alias(f"n_{metric}"), F.element_at(obs, -1)[DATE].alias(f"d_{metric}")]
+    return [F.size(obs).alias(f"n_{metric}"), F.try_element_at(obs, F.lit(-1))[DATE].alias(f"d_{metric}")]
 
 
 def _fit_batches(model: str, targets: list[str], key: str, params: dict, passthrough=()):
@@ -137,7 +137,8 @@ def _fit_batches(model: str, targets: list[str], key: str, params: dict, passthr
 
 
 def fit_parallelism(spark) -> int:
-    return max(int(spark.sparkContext.defaultParallelism) * 2, 1)
+    """Partitions for fits: the session's shuffle partitions, which the cluster sizes by its data, but two for each core at least."""
+    return max(int(spark.sparkContext.defaultParallelism) * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fitted_forecasts(

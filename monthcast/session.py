@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -23,7 +26,26 @@ def build_session(master: str | None = None, app_name: str = "monthcast", conf:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it."""
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='monthcast-')}/monthcast", "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -38,14 +60,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the shared checkpoint folder, for tables a job writes for itself."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming and stored-table jobs need a shared folder")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def reuse(df: DataFrame) -> DataFrame:
     """Mark a result that several branches of one plan read, so it is computed once.
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import read_or_empty
 from ..functions.exprs import month_start, nan_to_null, present_key
 from ..schema import DATE, KEY, METRICS
 
@@ -64,10 +65,7 @@ def _write_batch(df: DataFrame, store: str, name: str, batch_id: int) -> None:
 def read_store(spark: SparkSession, store: str, name: str, keys: list[str], schema: str) -> DataFrame:
     """The newest version of every key of a merge-on-read store (empty with ``schema`` before any batch)."""
     path = f"{store}/{name}"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    log = read_or_empty(spark, path, f"{schema}, batch int")
     cols = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
@@ -91,10 +89,7 @@ def read_panel(spark: SparkSession, store: str) -> DataFrame:
 def read_latest_values(spark: SparkSession, store: str) -> DataFrame:
     """Per game, the changed panel row with the latest month, newest version first."""
     path = f"{store}/{LATEST}"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LATEST_SCHEMA)
+    log = read_or_empty(spark, path, f"{LATEST_SCHEMA}, batch int")
     cols = ["last_ds", *METRICS]
     latest = log.groupBy(KEY).agg(F.max_by(F.struct(*cols), F.struct(F.col("last_ds"), F.col("batch"))).alias("r"))
     return latest.select(KEY, *[F.col(f"r.{c}").alias(c) for c in cols])
@@ -103,10 +98,7 @@ def read_latest_values(spark: SparkSession, store: str) -> DataFrame:
 def read_recommendations(spark: SparkSession, store: str) -> DataFrame:
     """The list written by the newest batch."""
     path = f"{store}/{RECOMMENDATIONS}"
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], RECOMMENDATION_SCHEMA)
+    log = read_or_empty(spark, path, f"{RECOMMENDATION_SCHEMA}, batch int")
     newest = log.agg(F.max("batch").alias("batch"))
     return log.join(F.broadcast(newest), "batch").drop("batch")
 
