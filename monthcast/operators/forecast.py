@@ -162,7 +162,7 @@ def fitted_forecasts(
     out = inputs.mapInPandas(_fit_batches(model, targets, key, params, meta_cols), schema)
     cols = [F.col(c) for c in meta_cols]
     for m in targets:
-        p = F.when(~F.isnan(F.col(pred_col(m))), F.col(pred_col(m)))
+        p = F.when(F.abs(pred_col(m)) < F.lit(float("inf")), F.col(pred_col(m)))
         if model in CLAMPED_MODELS:
             p = clamp_nonnegative(p, m)
         cols.append(p.alias(pred_col(m)))
@@ -205,23 +205,25 @@ def eligibility(series: DataFrame, key: str = KEY) -> DataFrame:
     return out.select(key, "metric", "n", "last_ds", "next_ds", *[f"status_{c}" for c in ordered])
 
 
-def forecast_long(histories: DataFrame, targets, model: str, key: str = KEY) -> DataFrame:
+def forecast_long(histories: DataFrame, targets, model: str, key: str = KEY, carry=()) -> DataFrame:
     """Long forecasts (key, metric, forecast_ds, pred, n_obs, status) of one model.
 
     forecast_ds is the month after each series' own last value; status is 'ok', 'too_short' or
-    'failed' (long enough, but the fit gave no finite value).
+    'failed' (long enough, but the fit gave no finite value). ``carry`` as in ``fitted_forecasts``.
     """
     targets = ordered_targets(targets)
+    carried = [name for name, _, _ in carry]
     if model in NATIVE_MODELS:
         series = eligible(histories).select(
-            key, *[observed_values(m).alias(f"_ys_{m}") for m in targets], *[c for m in targets for c in _series_meta(m)]
+            key, *[observed_values(m).alias(f"_ys_{m}") for m in targets], *[c for m in targets for c in _series_meta(m)],
+            *[c.alias(name) for name, c, _ in carry],
         )
         wide = series.select(
             key, *[_native_pred(model, F.col(f"_ys_{m}"), MOVING_AVERAGE_WINDOW).alias(pred_col(m)) for m in targets],
-            *[c for m in targets for c in (f"n_{m}", f"d_{m}")],
+            *[c for m in targets for c in (f"n_{m}", f"d_{m}")], *carried,
         )
     else:
-        wide = fitted_forecasts(histories, targets, model, key, with_meta=True)
+        wide = fitted_forecasts(histories, targets, model, key, with_meta=True, carry=carry)
     need = MIN_OBSERVATIONS[model]
     cells = F.array(*[
         F.struct(
@@ -232,7 +234,7 @@ def forecast_long(histories: DataFrame, targets, model: str, key: str = KEY) ->
         )
         for m in targets
     ])
-    out = wide.select(key, F.explode(cells).alias("c")).select(key, "c.*")
+    out = wide.select(key, *carried, F.explode(cells).alias("c")).select(key, "c.*", *carried)
     status = (
         F.when(F.col("n_obs") < need, F.lit("too_short")).when(F.col("pred").isNull(), F.lit("failed")).otherwise(F.lit("ok"))
     )

@@ -23,13 +23,16 @@ from ..functions.exprs import month_label, month_start, months_between_whole, na
 from ..schema import DATE, KEY, METRICS
 
 
-def kept_lines(raw: DataFrame, key: str = KEY) -> DataFrame:
+REQUEST_SLICES = 64
+
+
+def kept_lines(raw: DataFrame, key: str = KEY, metrics=METRICS, rank: bool = True) -> DataFrame:
     """Listing lines the panel keeps: key, Year and Month present, each (src_file, src_line) once.
 
     Copies of a line are identical in every column, so removing them is a ``distinct`` over the
     pruned columns: a hash aggregate keyed by the whole row, combined map-side before its shuffle.
     """
-    cols = [key, "Year", "Month", "Rank", *METRICS, "src_file", "src_line"]
+    cols = [key, "Year", "Month", *(["Rank"] if rank else []), *metrics, "src_file", "src_line"]
     return (
         raw.select(*cols)
         .where(present_key(F.col(key)) & F.col("Year").isNotNull() & F.col("Month").isNotNull())
@@ -37,7 +40,7 @@ def kept_lines(raw: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def collapse_months(lines: DataFrame, key: str = KEY, metrics=METRICS) -> DataFrame:
+def collapse_months(lines: DataFrame, key: str = KEY, metrics=METRICS, rank: bool = True) -> DataFrame:
     """One row per (key, month start) from deduplicated listing lines.
 
     Metrics are means ignoring null and NaN. Rank takes the first non-null value in file order, the
@@ -52,7 +55,11 @@ def collapse_months(lines: DataFrame, key: str = KEY, metrics=METRICS) -> DataFr
     # ds is never null for kept lines; stating it on both branches keeps their deduplication subtrees
     # identical (the join would otherwise add it to one side only), so the raw shuffle is reused.
     lines = lines.withColumn(DATE, month_start(F.col("Year"), F.col("Month"))).where(F.col(DATE).isNotNull())
-    means = lines.groupBy(key, DATE).agg(*[F.avg(nan_to_null(F.col(m))).alias(m) for m in metrics])
+    averages = [F.avg(nan_to_null(F.col(m))).alias(m) for m in metrics]
+    means = lines.groupBy(key, DATE).agg(*averages) if averages else lines.select(key, DATE).distinct()
+    months = [key, DATE, F.year(DATE).alias("Year"), F.month(DATE).alias("Month")]
+    if not rank:
+        return means.select(*months, *metrics)
     # No filter on Rank here: a filter would be pushed below the deduplication and split it into a
     # second scan and shuffle of the raw rows. Null ranks are skipped through a null ordering instead.
     per_file = lines.groupBy(key, DATE, "src_file").agg(
@@ -61,15 +68,15 @@ def collapse_months(lines: DataFrame, key: str = KEY, metrics=METRICS) -> DataFr
     first_rank = per_file.groupBy(key, DATE).agg(
         F.min_by("Rank", F.when(F.col("Rank").isNotNull(), F.col("src_file"))).alias("Rank")
     )
-    out = means.join(first_rank, [key, DATE], "left")
-    return out.select(
-        key, DATE, F.year(DATE).alias("Year"), F.month(DATE).alias("Month"), F.col("Rank").cast("int"), *metrics
-    )
+    return means.join(first_rank, [key, DATE], "left").select(*months, F.col("Rank").cast("int"), *metrics)
+
 
+def build_monthly_panel(raw: DataFrame, key: str = KEY, metrics=METRICS, rank: bool = True) -> DataFrame:
+    """Collapse raw listing rows into the monthly panel (Game, ds, Year, Month, Rank, five metrics).
 
-def build_monthly_panel(raw: DataFrame, key: str = KEY) -> DataFrame:
-    """Collapse raw listing rows into the monthly panel (Game, ds, Year, Month, Rank, five metrics)."""
-    return collapse_months(kept_lines(raw, key), key)
+    Jobs that need only some metrics, or no Rank, name what they need; the rest is neither read nor shuffled.
+    """
+    return collapse_months(kept_lines(raw, key, metrics, rank), key, metrics, rank)
 
 
 def restrict_to_cutoff(panel: DataFrame, cutoff) -> DataFrame:
@@ -82,9 +89,9 @@ def restrict_to_cutoff(panel: DataFrame, cutoff) -> DataFrame:
 def game_histories(panel: DataFrame, key: str = KEY, metrics=METRICS) -> DataFrame:
     """One row per game: panel row count, first and last month, and all rows as a month-ordered array.
 
-    ``hist`` is ARRAY<STRUCT<ds, Rank, metrics...>> sorted by ds.
+    ``hist`` is ARRAY<STRUCT<ds, Rank, metrics...>> sorted by ds, with those of Rank and the metrics that the panel has.
     """
-    row = F.struct(F.col(DATE).alias(DATE), F.col("Rank").alias("Rank"), *[F.col(m).alias(m) for m in metrics])
+    row = F.struct(F.col(DATE).alias(DATE), *[F.col(c).alias(c) for c in ("Rank", *metrics) if c in panel.columns])
     return panel.groupBy(key).agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
         F.min(DATE).alias("first_ds"),
@@ -163,10 +170,12 @@ def stale_games(histories: DataFrame, horizon: DataFrame, key: str = KEY) -> Dat
 def history_lookup(requests: DataFrame, histories: DataFrame, key: str = KEY, metrics=METRICS) -> DataFrame:
     """Each request's game history, one row per request and panel month; exact-name matches only.
 
-    The join is many requests to one history row per game. A popular game makes the request side
-    skewed; adaptive execution splits that partition and replicates the single history row.
+    A popular game may hold a third of all requests, each of which is multiplied by its months. Requests are therefore
+    dealt over ``REQUEST_SLICES`` slices per game, and a history is copied to the slices that have a request.
     """
-    joined = requests.select("lookup_id", key).join(histories.select(key, "hist"), key, "inner")
+    sliced = requests.select("lookup_id", key, F.pmod(F.xxhash64("lookup_id"), F.lit(REQUEST_SLICES)).alias("_slice"))
+    copies = sliced.select(key, "_slice").distinct().join(histories.select(key, "hist"), key)
+    joined = sliced.join(copies, [key, "_slice"])
     rows = joined.select("lookup_id", key, F.explode("hist").alias("r"))
     return rows.select(
         "lookup_id", key, F.col(f"r.{DATE}").alias(DATE), F.col("r.Rank").alias("Rank"),

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import month_label
-from ..operators import diagnostics, panel as P, recommend as R, series as S
+from ..operators import backtest as B, diagnostics, panel as P, ranking, recommend as R, series as S
 from ..operators.forecast import eligibility, forecast_by_name, forecast_histories
+from ..operators.recommend import PAGE_TARGETS, PAGE_WEIGHTS
 from ..operators.settings import resolve_settings, validate_run_settings as validate
 from ..schema import (
     DATE, DEFAULT_RANDOM_N, DEFAULT_SEED, DEFAULT_TOP_N, DEFAULT_WEIGHTS, KEY, METRICS, MODEL_CODES, MODEL_NAMES, pred_col,
@@ -20,9 +21,6 @@ from ..schema import (
 from ..session import reuse
 from ..sources import tables as T
 
-PAGE_TARGETS = ["Avg_viewers"]
-PAGE_WEIGHTS = {"Avg_viewers": DEFAULT_WEIGHTS["Avg_viewers"], "competition": DEFAULT_WEIGHTS["competition"]}
-
 
 def _last_carry():
     """Carry each game's latest Avg_viewers through the forecast, for the growth figure."""
@@ -33,8 +31,8 @@ def _panel(spark: SparkSession, root: str) -> DataFrame:
     return P.build_monthly_panel(T.listing_rows(spark, root))
 
 
-def _histories(spark: SparkSession, root: str) -> DataFrame:
-    return P.game_histories(_panel(spark, root))
+def _histories(spark: SparkSession, root: str, metrics=METRICS, rank: bool = False) -> DataFrame:
+    return P.game_histories(P.build_monthly_panel(T.listing_rows(spark, root), metrics=metrics, rank=rank))
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:
@@ -66,24 +64,24 @@ def latest_values(spark: SparkSession, root: str) -> DataFrame:
 
 def regularize_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Every game on a complete monthly grid from its first to its last month."""
-    return P.regularize_monthly(_histories(spark, root))
+    return P.regularize_monthly(_histories(spark, root, rank=True))
 
 
 def monthly_gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Per game: history span and months missing inside it."""
-    return P.monthly_gap_report(_histories(spark, root))
+    return P.monthly_gap_report(_histories(spark, root, metrics=()))
 
 
 def stale_games(spark: SparkSession, root: str) -> DataFrame:
     """Eligible games whose data ended before the panel's latest month."""
-    h = _histories(spark, root)
+    h = _histories(spark, root, metrics=())
     horizon = h.agg(F.max("last_ds").alias("last_ds"))
     return P.stale_games(h, horizon)
 
 
 def game_history_lookup(spark: SparkSession, root: str) -> DataFrame:
     """All dashboard history requests answered in one job."""
-    return P.history_lookup(T.lookups(spark, root), _histories(spark, root))
+    return P.history_lookup(T.lookups(spark, root), _histories(spark, root, rank=True))
 
 
 # Series features -------------------------------------------------------------------------------------
@@ -121,7 +119,7 @@ def forecast_eligibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, root: str, model: str, targets=METRICS) -> DataFrame:
-    return forecast_histories(_histories(spark, root), list(targets), model)
+    return forecast_histories(_histories(spark, root, targets), list(targets), model)
 
 
 def forecast_naive(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +157,7 @@ def forecast_lgt(spark: SparkSession, root: str) -> DataFrame:
 def forecast_by_model_name(spark: SparkSession, root: str, name: str | None = "moving average",
                            targets=("Hours_streamed", "Avg_viewers")) -> DataFrame:
     """The model named by the caller; unknown names (here a lower-case one) fall back to naive."""
-    return forecast_by_name(_histories(spark, root), name, list(targets))
+    return forecast_by_name(_histories(spark, root, targets), name, list(targets))
 
 
 def forecast_as_of_cutoff(spark: SparkSession, root: str, cutoff: str = "2024-12-01") -> DataFrame:
@@ -168,7 +166,7 @@ def forecast_as_of_cutoff(spark: SparkSession, root: str, cutoff: str = "2024-12
     raw = T.listing_rows(spark, root)
     # Exact pre-filter that Parquet can use: a month after the cutoff can only come from such rows.
     raw = raw.where((F.col("Year") < F.year(c)) | ((F.col("Year") == F.year(c)) & (F.col("Month") <= F.month(c))))
-    panel = P.restrict_to_cutoff(P.build_monthly_panel(raw), cutoff)
+    panel = P.restrict_to_cutoff(P.build_monthly_panel(raw, rank=False), cutoff)
     return forecast_histories(P.game_histories(panel), list(METRICS), "moving_average")
 
 
@@ -176,13 +174,7 @@ def forecast_backtest_one_step(spark: SparkSession, root: str) -> DataFrame:
     """Holds out the panel's latest month and scores naive and moving-average Avg_viewers forecasts."""
     from ..operators.forecast import moving_average_expr, naive_expr
 
-    h = _histories(spark, root)
-    last = F.broadcast(h.agg(F.max("last_ds").alias("_h")))
-    j = h.crossJoin(last)
-    train = F.filter("hist", lambda x: x[DATE] < F.col("_h"))
-    at_h = F.filter("hist", lambda x: x[DATE] == F.col("_h"))
-    j = j.select(KEY, train.alias("hist"), F.try_element_at(at_h, F.lit(1))["Avg_viewers"].alias("actual"))
-    j = j.where((F.size("hist") >= 2) & F.col("actual").isNotNull())
+    j = B.hold_out_latest(_histories(spark, root, PAGE_TARGETS))
     preds = F.array(
         F.struct(F.lit("naive").alias("model"), naive_expr("Avg_viewers").alias("pred")),
         F.struct(F.lit("moving_average").alias("model"), moving_average_expr("Avg_viewers").alias("pred")),
@@ -191,6 +183,21 @@ def forecast_backtest_one_step(spark: SparkSession, root: str) -> DataFrame:
     return out.select(KEY, "p.model", "actual", "p.pred", (F.col("p.pred") - F.col("actual")).alias("error"))
 
 
+def forecast_backtest_models(spark: SparkSession, root: str) -> DataFrame:
+    """Holds out the panel's latest month and compares all eight models' Avg_viewers forecasts of it."""
+    return B.backtest_models(_histories(spark, root, PAGE_TARGETS))
+
+
+def forecast_best_model(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's Avg_viewers forecast by the model that would have forecast its latest value best."""
+    return B.best_model_forecasts(_histories(spark, root, PAGE_TARGETS))
+
+
+def forecast_status_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of every metric by all eight models, with how each fit ended."""
+    return B.status_by_model(_histories(spark, root))
+
+
 def forecast_status_arima(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA forecasts as a long table with each series' forecast month, length and fit status."""
     from ..operators.forecast import forecast_long
@@ -222,9 +229,21 @@ def _scored(histories: DataFrame, model: str, targets, weights) -> DataFrame:
 def recommend_games(spark: SparkSession, root: str, top_n: int = DEFAULT_TOP_N, random_n: int = DEFAULT_RANDOM_N,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Ten best-scored games for next month plus five seeded explore picks, each explained."""
-    h = _histories(spark, root)
-    scored = _scored(h, "moving_average", PAGE_TARGETS, PAGE_WEIGHTS)
-    return R.recommend(scored, _label(h), top_n, random_n, seed)
+    panel = P.build_monthly_panel(T.listing_rows(spark, root), metrics=PAGE_TARGETS, rank=False)
+    return R.default_recommendations(panel, top_n, random_n, seed)
+
+
+def recommend_by_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """The default list as it would have been made at each earlier month, beside the value that followed."""
+    fc = B.forecasts_by_cutoff(reuse(_histories(spark, root, PAGE_TARGETS)))
+    scored = R.score_forecasts(fc, PAGE_TARGETS, PAGE_WEIGHTS)
+    scored = scored.withColumn("top_n", F.lit(DEFAULT_TOP_N)).withColumn("random_n", F.lit(DEFAULT_RANDOM_N))
+    return R.recommend_groups(scored, month_label(F.add_months("cutoff", 1)), "cutoff", DEFAULT_SEED, carry=["actual"])
+
+
+def rank_games_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """All games of each month by hours watched, with their share and how far they rose or fell."""
+    return ranking.rank_by_month(P.build_monthly_panel(T.listing_rows(spark, root), metrics=["Hours_watched"], rank=False))
 
 
 def recommend_all_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +255,7 @@ def recommend_all_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def explain_all_games(spark: SparkSession, root: str) -> DataFrame:
     """Growth and explanation sentence for every eligible game under the page defaults."""
-    h = _histories(spark, root)
+    h = _histories(spark, root, PAGE_TARGETS)
     scored = reuse(_scored(h, "moving_average", PAGE_TARGETS, PAGE_WEIGHTS))
     top = scored.orderBy(F.desc_nulls_last("Score"), F.asc(KEY)).limit(DEFAULT_TOP_N).select(KEY)
     return R.explain_all(scored, top, _label(h))
@@ -248,11 +267,15 @@ def score_all_games(spark: SparkSession, root: str) -> DataFrame:
     return R.score_report(_scored(h, "moving_average", list(METRICS), DEFAULT_WEIGHTS))
 
 
-def _model_forecasts(histories: DataFrame, needs: dict[str, list[str]]) -> DataFrame:
-    """(model_code, key, all five <m>_pred, Avg_viewers_last) for each model and the metrics it needs."""
+def _model_forecasts(histories: DataFrame, needs: dict[str, list[str]], asked: DataFrame | None = None) -> DataFrame:
+    """(model_code, key, all five <m>_pred, Avg_viewers_last) for each model and the metrics it needs.
+
+    With ``asked`` (model_code, key), a model forecasts only the games it was asked for.
+    """
     parts = []
     for code, metrics in needs.items():
-        fc = forecast_histories(histories, metrics, code, carry=_last_carry())
+        games = histories if asked is None else histories.join(asked.where(F.col("model_code") == code), KEY, "left_semi")
+        fc = forecast_histories(games, metrics, code, carry=_last_carry())
         cols = [F.col(pred_col(m)) if m in metrics else F.lit(None).cast("double").alias(pred_col(m)) for m in METRICS]
         parts.append(fc.select(F.lit(code).alias("model_code"), KEY, *cols, R.LAST))
     out = parts[0]
@@ -263,9 +286,9 @@ def _model_forecasts(histories: DataFrame, needs: dict[str, list[str]]) -> DataF
 
 def recommend_by_model(spark: SparkSession, root: str) -> DataFrame:
     """The default list built with each of the eight models' Avg_viewers forecasts, in one job."""
-    h = reuse(_histories(spark, root))
+    h = reuse(_histories(spark, root, PAGE_TARGETS))
     codes = [MODEL_CODES[n] for n in MODEL_NAMES]
-    fc = _model_forecasts(h, {c: ["Avg_viewers"] for c in codes})
+    fc = reuse(_model_forecasts(h, {c: ["Avg_viewers"] for c in codes}))
     names = spark.createDataFrame([(n, MODEL_CODES[n]) for n in MODEL_NAMES], "model string, model_code string")
     scored = R.score_forecasts(fc, PAGE_TARGETS, PAGE_WEIGHTS).join(F.broadcast(names), "model_code")
     scored = scored.withColumn("top_n", F.lit(DEFAULT_TOP_N)).withColumn("random_n", F.lit(DEFAULT_RANDOM_N))
@@ -296,7 +319,7 @@ def recommend_saved_runs(spark: SparkSession, root: str) -> DataFrame:
     if not needs:
         return spark.createDataFrame([], "run_id bigint, Game string, Score double, Explanation string, "
                                          "Category string, position int")
-    fc = _model_forecasts(h, needs)
+    fc = reuse(_model_forecasts(h, needs))
     scored = R.run_scores(fc, runs)
     return R.recommend_groups(scored, _label(h), "run_id", DEFAULT_SEED)
 
@@ -320,7 +343,7 @@ def game_forecast_lookup(spark: SparkSession, root: str) -> DataFrame:
     schema = "lookup_id bigint, Game string, model string, metric string, value double"
     if not needs:
         return spark.createDataFrame([], schema)
-    fc = _model_forecasts(h, {c: [m for m in METRICS if m in ms] for c, ms in needs.items()})
+    fc = _model_forecasts(h, {c: [m for m in METRICS if m in ms] for c, ms in needs.items()}, req.select("model_code", KEY).distinct())
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(pred_col(m)).alias("value")) for m in METRICS])
     long = fc.select("model_code", KEY, F.explode(cells).alias("c")).select("model_code", KEY, "c.metric", "c.value")
     asked = req.select("lookup_id", KEY, "model", "model_code", F.explode("targets").alias("metric"))
@@ -365,6 +388,15 @@ panel AS (
 
 MONTHLY_PANEL_SQL = f"WITH {_PANEL_CTE} SELECT * FROM panel"
 
+GAMES_BY_MONTH_SQL = f"""WITH {_PANEL_CTE},
+placed AS (
+    SELECT Game, ds, Hours_watched, rank() OVER (PARTITION BY ds ORDER BY Hours_watched DESC) AS place,
+        Hours_watched / nullif(sum(Hours_watched) OVER (PARTITION BY ds), 0) AS share
+    FROM panel WHERE Hours_watched IS NOT NULL
+)
+SELECT p.*, q.place AS previous_place, q.place - p.place AS rise
+FROM placed p LEFT JOIN placed q ON q.Game = p.Game AND q.ds = p.ds - INTERVAL 1 MONTH"""
+
 DISTINCT_GAMES_SQL = "SELECT DISTINCT Game FROM game_stats_raw WHERE Game IS NOT NULL AND Game <> ''"
 
 FORECAST_HORIZON_SQL = f"""WITH {_PANEL_CTE}

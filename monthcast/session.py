@@ -60,6 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share. Only a session on one machine may go without the setting."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="monthcast-tables-")
+    return folder.rstrip("/")
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Mark a result that several branches of one plan read, so it is computed once.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_or_empty
 from ..functions.exprs import month_start, nan_to_null, present_key
+from ..operators.recommend import default_recommendations
 from ..schema import DATE, KEY, METRICS
 
 PANEL = "panel"
@@ -121,22 +122,6 @@ def _upsert(store: str, outputs: tuple[str, ...], recommend_fn):
     return run
 
 
-def default_recommendations(panel: DataFrame) -> DataFrame:
-    """The dashboard's default list (moving average of Avg_viewers, 10 top and 5 explore picks)."""
-    from ..operators import panel as P, recommend as R
-    from ..operators.forecast import forecast_histories
-    from ..functions.exprs import month_label
-    from ..schema import DEFAULT_RANDOM_N, DEFAULT_SEED, DEFAULT_TOP_N, DEFAULT_WEIGHTS
-
-    h = P.game_histories(panel)
-    carry = [(R.LAST, R.last_value_column("Avg_viewers"), "double")]
-    fc = forecast_histories(h, ["Avg_viewers"], "moving_average", carry=carry)
-    weights = {"Avg_viewers": DEFAULT_WEIGHTS["Avg_viewers"], "competition": DEFAULT_WEIGHTS["competition"]}
-    scored = R.score_forecasts(fc, ["Avg_viewers"], weights)
-    label = h.agg(month_label(F.add_months(F.max("last_ds"), 1)).alias("label"))
-    return R.recommend(scored, label, DEFAULT_TOP_N, DEFAULT_RANDOM_N, DEFAULT_SEED)
-
-
 def run_listing_stream(
     spark: SparkSession,
     landing: str,
