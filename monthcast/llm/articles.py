@@ -86,9 +86,14 @@ def draw_page(texts: list[str], draw: random.Random) -> tuple[np.ndarray, np.nda
 
 
 def train(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES, seed: int = 11) -> BiLstm:
-    """Learn from random layouts around the texts of at most `max_pages` pages, picked by a hash of the html."""
-    rows = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("html"), F.length("html")).limit(max_pages).collect()
-    texts = [text for r in rows for _, text, _ in text_blocks(r.html)] or ["no text"]
+    """Learn from random layouts around the texts of at most `max_pages` different pages, those with the lowest hashes.
+
+    The hashes are compared first, so that only the chosen pages reach the driver.
+    """
+    hashed = pages.where("html IS NOT NULL").select(F.xxhash64("html").alias("hash"), "html")
+    chosen = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(max_pages).collect()]
+    rows = hashed.where(F.col("hash") <= max(chosen)).groupBy("hash").agg(F.min("html").alias("html")).collect() if chosen else []
+    texts = [text for r in sorted(rows) for _, text, _ in text_blocks(r.html)] or ["no text"]
     draw = random.Random(seed)
     drawn = sorted((draw_page(texts, draw) for _ in range(DRAWN_PAGES)), key=lambda page: len(page[1]))
     batches = []
