@@ -1,8 +1,8 @@
 """Benchmark decontamination: training documents that hold a test item, also an edited one.
 
-Rare word n-grams of the items are the seeds. Where a document has a seed, the words around it are aligned with the
-item by Smith-Waterman, and the share of the item's words that match decides. Items are taken in blocks of
-bounded size, each of which passes over all documents once.
+All word n-grams of the items are seeds. Where a document has a seed and enough of the item's words around it, these
+are aligned with the whole item by Smith-Waterman, and the share of the item's words that match decides. Items are
+taken in blocks of bounded size, each of which passes over all documents once.
 """
 
 from __future__ import annotations
@@ -47,20 +47,18 @@ def grams_of(words: np.ndarray) -> np.ndarray:
 
 
 def matched_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Words that match in the best local alignment: a match scores 1, a change, a gap or an insertion -1.
+    """Words that match in the best alignment of all of `a` with a part of `b`: a match scores 1, a change, a gap or an insertion -1.
 
     Cells hold score * SCORE + matches, so that the best score brings its matches along.
     """
     column = np.arange(len(b) + 1) * SCORE
-    row, best = np.zeros(len(b) + 1, np.int64), 0
+    row = np.zeros(len(b) + 1, np.int64)
     for word in a:
         step = np.where(b == word, SCORE + 1, -SCORE)
-        new = np.maximum(row - SCORE, 0)
+        new = row - SCORE
         new[1:] = np.maximum(new[1:], row[:-1] + step)
-        new = np.maximum.accumulate(new + column) - column  # gaps along the row
-        row = np.where(new < SCORE, 0, new)
-        best = max(best, int(row.max()))
-    return best % SCORE
+        row = np.maximum.accumulate(new + column) - column  # gaps along the row
+    return int(row.max()) % SCORE
 
 
 class Items:
@@ -69,17 +67,15 @@ class Items:
     def __init__(self, rows: list[tuple[int, bytes]]):
         rows = [(i, w) for i, t in rows if len(w := words_of(t)) >= MIN_ITEM_WORDS]
         self.ids, self.words = [r[0] for r in rows], [r[1] for r in rows]
-        self.grams = [grams_of(w) for w in self.words]
-        self.use([np.ones(len(g), bool) for g in self.grams])
-
-    def use(self, chosen: list[np.ndarray]) -> None:
-        """Index the chosen n-grams of each item as seeds."""
-        gram = np.concatenate([g[c] for g, c in zip(self.grams, chosen)] or [np.zeros(0, np.uint64)])
-        place = np.array([(i, k) for i, c in enumerate(chosen) for k in np.flatnonzero(c)], np.int64).reshape(-1, 2)
+        grams = [grams_of(w) for w in self.words]
+        gram = np.concatenate(grams or [np.zeros(0, np.uint64)])
+        place = np.array([(i, k) for i, g in enumerate(grams) for k in range(len(g))], np.int64).reshape(-1, 2)
         order = np.argsort(gram, kind="stable")
         self.seed, self.place = gram[order], place[order]
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[self.seed >> np.uint64(64 - TABLE_BITS)] = True
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.known, self.codes = np.unique(np.concatenate(self.words or [np.zeros(0, np.uint64)]), return_inverse=True)
 
     def found_seeds(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in the document that hold a seed, and the seed's first row in the index."""
@@ -90,56 +86,55 @@ class Items:
         same = self.seed[row] == grams[at]
         return at[same], row[same]
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Leave the rarer half of each item's n-grams as seeds, by how often all documents hold them."""
-        seen = [np.array([counts.get(int(g), 0) for g in grams]) for grams in self.grams]
-        self.use([s <= np.median(s) for s in seen])
+    def words_present(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How many words of each of the items occur anywhere in the document."""
+        code = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
+        present = np.zeros(len(self.known), bool)
+        present[code[self.known[code] == words]] = True
+        size = self.sizes[items]
+        first = np.cumsum(size) - size
+        at = np.repeat((np.cumsum(self.sizes) - self.sizes)[items] - first, size) + np.arange(size.sum())
+        return np.add.reduceat(present[self.codes[at]].astype(np.int64), first)
 
     def matches(self, text: bytes | None, min_similarity: float) -> Iterator[tuple[int, float]]:
         """(item id, similarity) of each item that the text holds. Similarity: the share of the item's words that match."""
         words = words_of(text)
         grams = grams_of(words)
         at, row = self.found_seeds(grams)
-        last = np.searchsorted(self.seed, grams[at], side="right")
-        starts: dict[int, set[int]] = {}
-        for p, r, end in zip(at.tolist(), row.tolist(), last.tolist()):
-            for item, k in self.place[r:end].tolist():
-                starts.setdefault(item, set()).add(p - k)
-        for item, where in starts.items():
+        if not len(at):
+            return
+        times = np.searchsorted(self.seed, grams[at], side="right") - row
+        places = self.place[np.repeat(row - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        items, starts = places[:, 0], np.repeat(at, times) - places[:, 1]
+        order = np.lexsort((starts, items))
+        items, starts = items[order], starts[order]
+        first = np.flatnonzero(np.diff(items, prepend=-1))
+        end, needed = np.append(first[1:], len(items)), np.ceil(min_similarity * self.sizes[items[first]] - 1e-9).astype(int)
+        for k in np.flatnonzero(self.words_present(items[first], words) >= needed).tolist():
+            item, where, least = int(items[first[k]]), starts[first[k] : end[k]], int(needed[k])
             own = self.words[item]
-            slack, best, reach = len(own) // 4 + 1, 0, -1
             # a changed word spoils SEED_WORDS n-grams at most
-            needed = max(1, len(own) - SEED_WORDS + 1 - SEED_WORDS * math.floor((1 - min_similarity) * len(own)))
-            for start in sorted(where):
+            shared = max(1, len(own) - SEED_WORDS + 1 - SEED_WORDS * math.floor((1 - min_similarity) * len(own)))
+            slack, best, reach = len(own) // 4 + 1, 0, -len(words) - len(own)
+            for start in where.tolist():
                 if start <= reach:
                     continue
                 reach = start + slack
-                lo, hi = max(start - slack, 0), reach + len(own) + slack
-                if np.isin(grams[lo:hi], self.grams[item]).sum() >= needed:
-                    best = max(best, matched_words(own, words[lo:hi]))
-            if best >= min_similarity * len(own):
+                part = words[max(start - slack, 0) : reach + len(own) + slack]
+                near = grams[max(start - slack, 0) : reach + len(own) + slack]
+                if np.isin(near, grams_of(own)).sum() >= shared:
+                    best = max(best, matched_words(own, part))
+            if best >= least:
                 yield self.ids[item], best / len(own)
 
 
-def item_blocks(docs: DataFrame, items: DataFrame) -> Iterator[Items]:
-    """The items in blocks of about BLOCK_WORDS words, with their rare n-grams by a count over all documents."""
+def item_blocks(items: DataFrame) -> Iterator[Items]:
+    """The items in blocks of about BLOCK_WORDS words."""
     items = items.where("text IS NOT NULL AND item_id IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / (6 * BLOCK_WORDS)))
     for b in range(blocks):
-        block = Items(sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).distinct().collect())))
-
-        def count(batches, block=block):
-            total = np.zeros(len(block.seed), np.int64)
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    total += np.bincount(block.found_seeds(grams_of(words_of(text)))[1], minlength=len(total))
-            some = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(block.seed[some].view(np.int64)), pa.array(total[some])], ["gram", "n"])
-
-        counted = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n"))
-        block.keep_rare({g % (1 << 64): n for g, n in counted.collect()})
-        yield block
+        yield Items(sorted(map(tuple, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == b).distinct().collect())))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -158,7 +153,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
         return run
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = [rows.mapInArrow(search(block), "doc_id long, item_id long, similarity double") for block in item_blocks(docs, items)]
+    found = [rows.mapInArrow(search(block), "doc_id long, item_id long, similarity double") for block in item_blocks(items)]
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
@@ -170,7 +165,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
 
         return F.pandas_udf(clean, "boolean")(F.col("text").cast("binary"))
 
-    for condition in [holds_none(block) for block in item_blocks(docs, items)]:
+    for condition in [holds_none(block) for block in item_blocks(items)]:
         docs = docs.where(condition)
     return docs
 

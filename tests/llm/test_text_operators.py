@@ -156,6 +156,22 @@ def test_leaks_are_found_through_edits(spark):
     assert decontaminate.find_leaks(train, tests.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 14, 24])
+def test_items_with_a_fifth_of_the_words_changed_are_found(spark, size):
+    """Invented test items and copies: each fifth word changed, words changed at random places, an exact copy beside them."""
+    draw = random.Random(size)
+    item = draw.sample([a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"], size)
+    allowed = size // 5
+    places = [range(4, size, 5)] + [draw.sample(range(size), allowed) for _ in range(30)] + [range(1, 1 + allowed), []]
+    copies = [" ".join("other" if k in where else w for k, w in enumerate(item)) for where in places]
+    train = spark.createDataFrame([(i, f"{sentence(draw, 30)} {c} {sentence(draw, 30)}") for i, c in enumerate(copies)], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for rows in (train, train.where("doc_id = 0")):
+        found = {r.doc_id: r.similarity for r in decontaminate.find_leaks(rows, tests).collect()}
+        assert found == {r.doc_id: (size - len(places[r.doc_id])) / size for r in rows.collect()}
+        assert decontaminate.drop_leaks(rows, tests).count() == 0
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
