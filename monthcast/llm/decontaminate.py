@@ -113,16 +113,13 @@ class Items:
         for k in np.flatnonzero(self.words_present(items[first], words) >= needed).tolist():
             item, where, least = int(items[first[k]]), starts[first[k] : end[k]], int(needed[k])
             own = self.words[item]
-            # a changed word spoils SEED_WORDS n-grams at most
-            shared = max(1, len(own) - SEED_WORDS + 1 - SEED_WORDS * math.floor((1 - min_similarity) * len(own)))
             slack, best, reach = len(own) // 4 + 1, 0, -len(words) - len(own)
             for start in where.tolist():
                 if start <= reach:
                     continue
                 reach = start + slack
                 part = words[max(start - slack, 0) : reach + len(own) + slack]
-                near = grams[max(start - slack, 0) : reach + len(own) + slack]
-                if np.isin(near, grams_of(own)).sum() >= shared:
+                if np.isin(own, part).sum() >= least:
                     best = max(best, matched_words(own, part))
             if best >= least:
                 yield self.ids[item], best / len(own)

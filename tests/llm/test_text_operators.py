@@ -156,7 +156,7 @@ def test_leaks_are_found_through_edits(spark):
     assert decontaminate.find_leaks(train, tests.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size", [8, 14, 24])
+@pytest.mark.parametrize("size", [8, 10, 14, 15, 20, 24, 40, 60])
 def test_items_with_a_fifth_of_the_words_changed_are_found(spark, size):
     """Invented test items and copies: each fifth word changed, words changed at random places, an exact copy beside them."""
     draw = random.Random(size)
