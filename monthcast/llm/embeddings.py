@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: groups of vectors that a chain of high cosines connects.
 
-Vectors are dealt over shards with one small-world graph each, and every vector queries every shard. A shard's answers
-are audited against exact ones for a part of its vectors; the beam widens until enough links are found.
+Vectors are dealt over shards with one small-world graph each, and every vector queries every shard. Before that, each
+shard is audited once with a fixed number of true links; the beam of its searches widens until enough of them are found.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ LEAST_SHARDS = 4
 QUERY_ROWS = 8_000
 BEAM = 32
 MIN_RECALL = 0.97
-AUDITED_ROWS = 1_000
+AUDITED_LINKS = 1_000
+#: A vector in a large group must not fill the audit alone.
+LINKS_A_QUERY = 10
+#: Vectors that may ask in an audit: a small table has all of them ask, a large one this share.
+AUDIT_QUERIES, AUDIT_SHARE = 20_000, 1 / 500
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,19 +52,53 @@ def _lowest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
         low = new
 
 
-def search_shard(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a cosine of `min_cosine` or more in double precision.
+def true_links(graph: SmallWorld, ids: np.ndarray, own: np.ndarray, queries: np.ndarray, min_cosine: float, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """AUDITED_LINKS links to vectors of a shard: the vectors that ask, one for each link, and the places of those to find.
 
-    All links of up to AUDITED_ROWS vectors are computed exactly, and the beam doubles until MIN_RECALL of them are found.
+    Queries are compared with the whole shard until enough links are known; a vector's link with itself does not count. If the
+    queries have too few, vectors of the shard are turned by up to the angle of a link, and these ask for them.
     """
-    sample = np.linspace(0, len(vectors) - 1, min(AUDITED_ROWS, len(vectors))).astype(int)
-    exact = [np.flatnonzero(queries @ vectors[v] >= min_cosine) * len(vectors) + v for v in np.unique(sample)]
-    exact, beam = np.concatenate(exact), BEAM
-    while True:
-        q, v = graph.within(queries.astype(np.float32), min_cosine - 1e-5, beam)
-        if beam >= len(vectors) or np.isin(exact, q * len(vectors) + v).sum() >= MIN_RECALL * len(exact):
+    order, rows, asking, places, known = draw.permutation(len(queries)), int(np.clip(32_000_000 // len(ids), 1, 1000)), [], [], 0
+    for at in range(0, len(order), rows):
+        part = order[at : at + rows]
+        q, v = np.nonzero(queries[part].astype(np.float32) @ graph.x.T >= min_cosine + 1e-5)
+        q, v = part[q], graph.order[v]
+        other = own[q] != ids[v]
+        q, v = q[other], v[other]
+        number = np.arange(len(q))
+        few = number - np.maximum.accumulate(np.where(np.diff(q, prepend=-1) != 0, number, 0)) < LINKS_A_QUERY
+        asking.append(queries[q[few]])
+        places.append(v[few])
+        known += int(few.sum())
+        if known >= AUDITED_LINKS:
+            break
+    node = draw.integers(0, len(ids), max(0, AUDITED_LINKS - known))
+    x = graph.x[node].astype(float)
+    aside = draw.normal(size=x.shape)
+    aside -= np.einsum("nd,nd->n", aside, x)[:, None] * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = draw.uniform(min(min_cosine + 1e-4, 1), 1, (len(x), 1))
+    return np.concatenate([*asking, cosine * x + np.sqrt(1 - cosine**2) * aside]), np.concatenate([*places, graph.order[node]])
+
+
+def audited_beam(graph: SmallWorld, ids: np.ndarray, own: np.ndarray, queries: np.ndarray, min_cosine: float) -> int:
+    """The beam, doubled from BEAM on, that finds MIN_RECALL of a shard's true links."""
+    beam = BEAM
+    if beam >= len(ids):
+        return beam
+    asking, places = true_links(graph, ids, own, queries, min_cosine, np.random.default_rng(7))
+    exact = np.arange(len(places)) * len(ids) + places
+    while beam < len(ids):
+        q, v = graph.within(asking.astype(np.float32), min_cosine - 1e-5, beam)
+        if np.isin(exact, q * len(ids) + v).sum() >= MIN_RECALL * len(exact):
             break
         beam *= 2
+    return beam
+
+
+def search_shard(graph: SmallWorld, vectors: np.ndarray, queries: np.ndarray, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) with a cosine of `min_cosine` or more in double precision."""
+    q, v = graph.within(queries.astype(np.float32), min_cosine - 1e-5, beam)
     pairs = np.unique(q * len(vectors) + v)
     q, v = np.divmod(pairs, len(vectors))
     sure = np.concatenate([np.einsum("nd,nd->n", queries[q[k : k + 100_000]], vectors[v[k : k + 100_000]]) >= min_cosine for k in range(0, len(q), 100_000)] or [np.zeros(0, bool)])
@@ -88,12 +126,25 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     placed = classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     graphs = stored(placed.groupBy("size", "shard").applyInArrow(build, "size int, shard int, graph binary"))
 
+    def audit(key: tuple, queries: pa.Table, graph: pa.Table) -> pa.Table:
+        schema = pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("beam", pa.int32())])
+        if not graph.num_rows:
+            return schema.empty_table()
+        ids, _, y, world = pickle.loads(graph["graph"][0].as_py())
+        own, _, x = _matrix(queries) if queries.num_rows else (ids[:0], None, y[:0])
+        return pa.table([[key[0].as_py()], [key[1].as_py()], [audited_beam(world, ids, own, x, min_cosine)]], schema=schema)
+
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    share = max(AUDIT_SHARE, min(1, AUDIT_QUERIES / max(n, 1)))
+    asking = classes.where(F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000).withColumn("shard", every_shard)
+    beams = stored(asking.groupBy("size", "shard").cogroup(graphs.groupBy("size", "shard")).applyInArrow(audit, "size int, shard int, beam int"))
+
     def search(queries: pa.Table, graph: pa.Table) -> pa.Table:
         schema = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("lowest", pa.int64())])
         if not queries.num_rows or not graph.num_rows:
             return schema.empty_table()
         (own, _, x), (ids, copies, y, world) = _matrix(queries), pickle.loads(graph["graph"][0].as_py())
-        q, v = search_shard(world, y, x, min_cosine)
+        q, v = search_shard(world, y, x, min_cosine, graph["beam"][0].as_py())
         other = own[q] != ids[v]
         q, v = q[other], v[other]
         links = np.bincount(q, copies[v], len(own)).astype(np.int64)
@@ -102,8 +153,8 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         none = np.zeros(len(linked), np.int64)
         return pa.table([np.concatenate([own[some], linked]), np.concatenate([links[some], none]), np.concatenate([own[some], lowest])], schema=schema)
 
-    queries = classes.withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"), "shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))})
-    everywhere = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    queries = classes.withColumns({"block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"), "shard": every_shard})
+    everywhere = graphs.join(F.broadcast(beams), ["size", "shard"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     key = ["size", "block", "shard"]
     found = stored(queries.groupBy(*key).cogroup(everywhere.groupBy(*key)).applyInArrow(search, "id long, links long, lowest long"))
 

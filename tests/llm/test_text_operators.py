@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm import articles, decontaminate, embeddings, language, lines, packing, passages, quality, sharding, simhash
 from monthcast.llm.common import components
+from monthcast.llm.hnsw import SmallWorld
 from monthcast.llm.recurrent import BiLstm, padded
 
 ODD_TEXTS = [None, "", " \n\t ", "x", "a b", "word " * 30_000, "é" * 500]
@@ -214,6 +215,19 @@ def test_embedding_links_match_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (n[i], c, c == i) for i, c in want.items()}
 
 
+@pytest.mark.parametrize("asking", [0, 600])
+def test_the_audit_widens_the_beam_of_a_weak_graph(asking):
+    """Also where hardly any of the vectors that ask have a link in the shard."""
+    draw = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(draw.normal(size=(8000, 24)))
+    near = unit(x[:600] + draw.normal(size=(600, 24)) * 0.04)
+    graph, ids = SmallWorld(x, neighbours=4, beam=8), np.arange(len(x))
+    recall = lambda beam: np.isin(np.arange(600) * len(x) + ids[:600], np.ravel_multi_index(embeddings.search_shard(graph, x, near, 0.95, beam), (600, len(x)))).mean()
+    beam = embeddings.audited_beam(graph, ids, len(x) + np.arange(asking), near[:asking], 0.95)
+    assert recall(embeddings.BEAM) < 0.95 <= recall(beam)
+
+
 def test_lstm_gradients():
     draw = np.random.default_rng(0)
     model = BiLstm(5, 3)
