@@ -208,10 +208,13 @@ def pack(tokens: DataFrame) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """The pieces of all documents with their token ids (unsigned 16-bit, little-endian) and the document's token count."""
-    tokens = stored(tokenise(docs, definition))
-    pieces = pack(tokens).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
-    return tokens.join(pieces, "doc_id").select("doc_id", "n_tokens", "ids", F.explode("pieces").alias("p")).select(
+    """The pieces of all documents with their token ids (unsigned 16-bit, little-endian) and the document's token count.
+
+    Documents without an id and ones that share an id are packed as separate ones.
+    """
+    tokens = stored(tokenise(docs, definition).withColumn("row", F.monotonically_increasing_id()))
+    pieces = pack(tokens.select(F.col("row").alias("doc_id"), "n_tokens")).groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    return tokens.join(pieces, "row").select("doc_id", "n_tokens", "ids", F.explode("pieces").alias("p")).select(
         "doc_id", "p.*", F.expr("substring(ids, int(p.start * 2 + 1), int(p.length * 2))").alias("ids"), F.col("n_tokens").alias("doc_tokens"))
 
 

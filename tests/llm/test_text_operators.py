@@ -194,6 +194,24 @@ def test_packing_round_trip(docs, texts):
         assert end <= packing.WINDOW
 
 
+def test_packing_keeps_documents_with_null_and_repeated_ids(spark):
+    draw = random.Random(4)
+    rows = [(i, sentence(draw, n)) for i, n in [(None, 40), (None, 3000), (7, 90), (7, 90), (7, 2500), (8, 10)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    definition = packing.tokenizer_definition()
+    want = collections.Counter()
+    for r in packing.tokenise(docs, definition).collect():
+        want[r.doc_id] += r.n_tokens
+    got, sequences = collections.Counter(), collections.defaultdict(list)
+    for r in packing.packed_documents(docs, definition).collect():
+        got[r.doc_id] += len(r.ids) // 2
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert got == want
+    for parts in sequences.values():
+        parts.sort()
+        assert [p[0] for p in parts] == [sum(p[1] for p in parts[:k]) for k in range(len(parts))]
+
+
 def test_least_squares_recovers_a_non_negative_mix():
     draw = np.random.default_rng(1)
     a, x = draw.random((12, 40)), np.zeros(40)
