@@ -1,10 +1,12 @@
 """Additive trend-plus-seasonality model: piecewise-linear trend and yearly Fourier seasonality.
 
 Values are scaled by their largest absolute value and time (in days) to [0, 1]. The trend has up to 25
-changepoints spread over the first 80% of the observations. Seasonality is a Fourier series of order 10
-with period 365.25 days. The fit is the posterior mode under a Laplace(0, 0.05) prior on trend changes
-and a Normal(0, 10) prior on seasonal terms, found by iteratively reweighted ridge regression; the noise
-scale is re-estimated from the residuals at each pass. The forecast is for the month after the last value.
+changepoints spread over the first 80% of the observations. Seasonality is a Fourier series of order 5 with period
+365.25 days; monthly values cannot tell higher orders from these. The fit is the posterior mode under a Laplace(0, 0.05)
+prior on trend changes and a Normal(0, 0.3) prior on seasonal terms, which keeps months never seen before near the trend.
+The noise scale comes from the second differences, which a trend hardly touches, so the loss is convex and has one
+minimum. Iteratively reweighted ridge regression finds it: passes go on until they move no coefficient any more, and a
+steady drift is extrapolated where that lowers the loss. The forecast is for the month after the last value.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ import numpy as np
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 CHANGEPOINT_SCALE = 0.05
-SEASON_SCALE = 10.0
+SEASON_SCALE = 0.3
 TREND_SCALE = 5.0
-FOURIER_ORDER = 10
+FOURIER_ORDER = 5
 YEAR_DAYS = 365.25
-PASSES = 6
+TOLERANCE = 1e-8
+SMALLEST_CHANGE = 1e-6
+SMALLEST_NOISE = 0.01
 _EPOCH_DAYS = np.datetime64("1970-01-01", "D")
 
 
@@ -39,6 +43,43 @@ def _features(days, t0, span, cps):
     return np.column_stack(cols)
 
 
+def _noise_scale(z):
+    """Noise of single values, judged by how far each lies from the line through its neighbours."""
+    return max(float(np.sqrt(np.mean(np.diff(z, 2) ** 2) / 6)), SMALLEST_NOISE) if len(z) > 2 else SMALLEST_NOISE
+
+
+def _posterior_mode(X, z, changes):
+    """Coefficients of z on X under a Laplace prior on the columns ``changes`` and Normal priors on the others."""
+    sigma = _noise_scale(z)
+    gram, cross = X.T @ X / sigma**2, X.T @ z / sigma**2
+    var = np.full(X.shape[1], SEASON_SCALE**2)
+    var[:2] = TREND_SCALE**2
+    normal = 1.0 / var
+    normal[changes] = 0.0
+
+    def loss(beta):
+        """Twice the negative log posterior. Below SMALLEST_CHANGE the Laplace prior is rounded off to a parabola."""
+        b = np.abs(beta[changes])
+        laplace = np.where(b > SMALLEST_CHANGE, 2 * b - SMALLEST_CHANGE, b * b / SMALLEST_CHANGE) / CHANGEPOINT_SCALE
+        return beta @ gram @ beta - 2 * cross @ beta + laplace.sum() + normal @ beta**2
+
+    def better(beta):
+        """One pass: the Laplace prior as a Normal one that touches it at the present coefficients."""
+        var[changes] = np.maximum(np.abs(beta[changes]), SMALLEST_CHANGE) * CHANGEPOINT_SCALE
+        return np.linalg.solve(gram + np.diag(1.0 / var), cross)
+
+    beta = better(np.full(X.shape[1], CHANGEPOINT_SCALE))
+    while True:
+        first = better(beta)
+        second = better(first)
+        if np.abs(second - first).max() <= TOLERANCE:
+            return second
+        step, turn = first - beta, second - 2 * first + beta
+        stride = max(np.linalg.norm(step) / max(np.linalg.norm(turn), 1e-300), 1.0)
+        far = better(beta + 2 * stride * step + stride**2 * turn)
+        beta = far if loss(far) < loss(second) else second
+
+
 def _fit_one(y, t):
     n = len(y)
     days = month_days(t)
@@ -57,20 +98,7 @@ def _fit_one(y, t):
         cps = np.array([])
     X = _features(days, t0, span, cps)
     Xn = _features(nxt, t0, span, cps)
-    nc = len(cps)
-    prior_sd = np.concatenate([[TREND_SCALE, TREND_SCALE], np.full(nc, CHANGEPOINT_SCALE), np.full(2 * FOURIER_ORDER, SEASON_SCALE)])
-    sigma = max(np.std(z), 1e-3) * 0.5
-    lap = np.zeros(len(prior_sd), dtype=bool)
-    lap[2 : 2 + nc] = True
-    beta = np.zeros(X.shape[1])
-    for _ in range(PASSES):
-        var = prior_sd**2
-        # Laplace prior as a reweighted Normal: variance |b| * scale, floored for stability.
-        var = np.where(lap, np.maximum(np.abs(beta), 1e-6) * CHANGEPOINT_SCALE, var)
-        A = X.T @ X / sigma**2 + np.diag(1.0 / var)
-        beta = np.linalg.solve(A, X.T @ z / sigma**2)
-        resid = z - X @ beta
-        sigma = max(float(np.sqrt(np.mean(resid**2))), 1e-3)
+    beta = _posterior_mode(X, z, slice(2, 2 + len(cps)))
     return float(Xn[0] @ beta) * scale
 
 

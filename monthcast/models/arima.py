@@ -11,24 +11,23 @@ algorithm gives one-step predictions and their relative variances r:
 With the noise variance concentrated out (sigma2 = S / m, S = sum e_t^2 / r_{t-1}), maximising the
 likelihood minimises m log(S / m) + sum log r_{t-1}. The forecast is the last value plus w_hat_{m+1}.
 
-The search is vectorised over many series and many candidate parameters at once: a coarse grid, then
-a compass search from the grid's lowest local minima until the steps vanish. A tiny penalty on phi^2 + theta^2 picks
-(0, 0) when the likelihood is flat (a single difference).
+The search is vectorised over many series at once: a coarse grid, then quasi-Newton descents with the likelihood's own
+derivatives from the grid's lowest local minima. It moves in atanh(phi) and atanh(theta), which straighten the narrow
+valleys near +-1. A tiny penalty on phi^2 + theta^2 picks (0, 0) when the likelihood is
+flat (a single difference).
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from .search import best_of, fit_apart, minimise, separate_minima
+
 BOUND = 1 - 1e-7
 GRID = np.concatenate([[-0.9995, -0.99], np.linspace(-0.95, 0.95, 14), [0.99, 0.9995]])
 STARTS = 4
-FIRST_STEP = 0.05
-LAST_STEP = 1e-6
 FLAT_PENALTY = 1e-9
-CHUNK = 128
-
-_DIRECTIONS = np.array([(1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (1, -1), (-1, 1), (-1, -1)], dtype=np.float64)
+CHUNK = 512
 
 
 def _objective(W, F, lens, phi, theta):
@@ -42,16 +41,26 @@ def _objective(W, F, lens, phi, theta):
         v = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
         what = np.zeros_like(phi)
         S = np.zeros_like(phi)
-        L = np.zeros_like(phi)
+        # The variances fall towards 1: their product is at most the first one times the length.
+        product = np.ones_like(phi)
         for t in range(W.shape[1]):
             w = W[:, t : t + 1]
+            if F[:, t].all():
+                e = w - what
+                ev = e / v
+                S += e * ev
+                product *= v
+                what = phi * w + theta * ev
+                v = 1.0 + th2 - th2 / v
+                continue
             f = F[:, t : t + 1]
             e = w - what
             ev = e / v
             S += f * (e * ev)
-            L += f * np.log(v)
+            product *= 1.0 + f * (v - 1.0)
             what = what + f * (phi * w + theta * ev - what)
             v = v + f * (1.0 + th2 - th2 / v - v)
+        L = np.log(product)
         m = lens[:, None]
         obj = m * np.log(S / m) + L + FLAT_PENALTY * (phi * phi + th2)
     obj = np.where(np.isfinite(obj), obj, np.inf)
@@ -70,55 +79,65 @@ def _pack(diffs):
     return W, F, lens
 
 
-def _separate_minima(obj):
-    """For each series, the STARTS lowest grid points that no neighbour undercuts; the lowest one fills up."""
-    B, n, _ = obj.shape
-    around = np.pad(obj, ((0, 0), (1, 1), (1, 1)), constant_values=np.inf)
-    near = np.min([around[:, 1 + i : 1 + i + n, 1 + j : 1 + j + n] for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j], axis=0)
-    low = np.where(obj <= near, obj, np.inf).reshape(B, -1)
-    order = np.argsort(low, axis=1, kind="stable")[:, :STARTS]
-    return np.where(np.isfinite(np.take_along_axis(low, order, axis=1)), order, order[:, :1])
-
-
-def _descend(W, F, lens, p, q):
-    """Compass search from (p, q); steps grow along a descent and halve where none is left. Returns (objective, p, q)."""
-    cur = _objective(W, F, lens, p[:, None], q[:, None])[0][:, 0]
-    h = np.full(len(p), FIRST_STEP)
-    while len(a := np.flatnonzero(h > LAST_STEP)):
-        cp = np.clip(p[a, None] + h[a, None] * _DIRECTIONS[:, 0], -BOUND, BOUND)
-        cq = np.clip(q[a, None] + h[a, None] * _DIRECTIONS[:, 1], -BOUND, BOUND)
-        o = _objective(W[a], F[a], lens[a], cp, cq)[0]
-        k = np.argmin(o, axis=1)
-        rows = np.arange(len(a))
-        better = o[rows, k] < cur[a] - 1e-9
-        go = a[better]
-        p[go], q[go], cur[go] = cp[rows, k][better], cq[rows, k][better], o[rows, k][better]
-        h[a] = np.where(better, np.minimum(2 * h[a], FIRST_STEP), h[a] / 2)
-    return cur, p, q
-
-
-def _fit_each(diffs):
-    """Fit a chunk; if that fails, its series one by one, so that only the failing ones get nulls."""
-    try:
-        return _fit_chunk(diffs)
-    except (FloatingPointError, ValueError, np.linalg.LinAlgError):
-        if len(diffs) == 1:
-            return (np.full(1, np.nan),) * 4
-        return tuple(np.concatenate(x) for x in zip(*(_fit_each([d]) for d in diffs)))
+def _slopes(W, lens, x):
+    """Objective (L,) and its derivatives by phi and theta (L, 2) for one candidate x (L, 2) per row of W.
+
+    Rows come in the order of their lengths, so those that have begun at any position are the last ones.
+    """
+    phi, theta = x[:, 0], x[:, 1]
+    th2, left = theta * theta, 1.0 - phi * phi
+    longest = int(lens[-1])
+    begun = np.searchsorted(lens, np.arange(longest, 0, -1))
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        v = (1.0 + 2.0 * phi * theta + th2) / left
+        dv = np.stack([2.0 * (theta + phi * v) / left, 2.0 * (phi + theta) / left])
+        what, S, L = np.zeros((3, len(x)))
+        dwhat, dS, dL = np.zeros((3, 2, len(x)))
+        for w, a in zip(W[:, W.shape[1] - longest :].T, begun):
+            w, th, va = w[a:], theta[a:], v[a:]
+            e = w - what[a:]
+            ev = e / va
+            dlog = dv[:, a:] / va
+            dev = dwhat[:, a:] / -va - ev * dlog
+            S[a:] += e * ev
+            dS[:, a:] += e * dev - ev * dwhat[:, a:]
+            L[a:] += np.log(va)
+            dL[:, a:] += dlog
+            what[a:] = phi[a:] * w + th * ev
+            dev *= th
+            dev[0] += w
+            dev[1] += ev
+            dwhat[:, a:] = dev
+            shrunk = th2[a:] / va
+            dlog *= shrunk
+            dlog[1] += 2.0 * th * (1.0 - 1.0 / va)
+            dv[:, a:] = dlog
+            v[a:] = 1.0 + th2[a:] - shrunk
+        value = lens * np.log(S / lens) + L + FLAT_PENALTY * (phi * phi + th2)
+        slope = lens * dS / S + dL + 2.0 * FLAT_PENALTY * x.T
+    return value, slope.T
 
 
 def _fit_chunk(diffs):
-    """Best (phi, theta, sigma2, w_next) per difference series; all series have at least one value."""
+    """Best (phi, theta, sigma2, w_next) per difference series; all have at least one value, and none is longer than the next."""
     W, F, lens = _pack(diffs)
     B = len(diffs)
     gp, gt = np.meshgrid(GRID, GRID, indexing="ij")
     gp, gt = gp.ravel(), gt.ravel()
     obj, _, _ = _objective(W, F, lens, np.broadcast_to(gp, (B, gp.size)).copy(), np.broadcast_to(gt, (B, gt.size)).copy())
-    best = None
-    for idx in _separate_minima(obj.reshape(B, len(GRID), len(GRID))).T:
-        found = _descend(W, F, lens, gp[idx].copy(), gt[idx].copy())
-        best = found if best is None else tuple(np.where(found[0] < best[0], new, old) for new, old in zip(found, best))
-    cur, p, q = best
+    series, start = separate_minima(obj.reshape(B, len(GRID), len(GRID)), STARTS)
+
+    def evaluate(rows, u):
+        own, x = series[rows], np.tanh(u)
+        value, slope = _slopes(W[own], lens[own], x)
+        return value, slope * (1.0 - x * x)
+
+    edge = np.full(2, np.arctanh(BOUND))
+    found = minimise(evaluate, np.arctanh(np.column_stack([gp[start], gt[start]])), -edge, edge)
+    p, q = np.tanh(best_of(series, *found, B)[1]).T
+    # atanh flattens the likelihood where theta nears +-1, so the search may end just short of an optimum there.
+    ends = np.column_stack([q, np.full(B, -BOUND), np.full(B, BOUND)])
+    q = ends[np.arange(B), np.argmin(_objective(W, F, lens, np.repeat(p[:, None], 3, axis=1), ends)[0], axis=1)]
     o, S, what = _objective(W, F, lens, p[:, None], q[:, None])
     ok = np.isfinite(o[:, 0])
     sigma2 = np.where(ok, S[:, 0] / lens, np.nan)
@@ -149,7 +168,7 @@ def fit_arima(ys):
     todo.sort(key=lambda i: len(ys[i]))
     for start in range(0, len(todo), CHUNK):
         idx = todo[start : start + CHUNK]
-        p, q, s2, wn = _fit_each([np.diff(ys[i]) for i in idx])
+        p, q, s2, wn = fit_apart(_fit_chunk, [np.diff(ys[i]) for i in idx], 4)
         for j, i in enumerate(idx):
             phi[i], theta[i], sigma2[i] = p[j], q[j], s2[j]
             pred[i] = ys[i][-1] + wn[j] if np.isfinite(wn[j]) else np.nan

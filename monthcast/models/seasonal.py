@@ -5,18 +5,19 @@ With w = (1 - B)(1 - B^12) y and the moving-average sign convention (1 + theta B
     e_t = w_t - phi w_{t-1} - Phi w_{t-12} + phi Phi w_{t-13}
               - theta e_{t-1} - Theta e_{t-12} - theta Theta e_{t-13}
 
-with pre-sample values 0 (conditional sum of squares). The four parameters minimise sum e_t^2 by a
-compass search from a small grid, vectorised over series; stationarity and invertibility are not
-enforced beyond a box of +-0.99. The one-step forecast is
+with pre-sample values 0 (conditional sum of squares). The four parameters minimise sum e_t^2 within a box of +-0.99:
+quasi-Newton searches, vectorised over series, start from the lowest separate minima of a small grid and run until they
+gain nothing more. Stationarity and invertibility are not enforced beyond the box. The one-step forecast is
 
     w_hat = phi w_n + Phi w_{n-11} - phi Phi w_{n-12} + theta e_n + Theta e_{n-11} + theta Theta e_{n-12}
     y_hat = w_hat + y_n + y_{n-11} - y_{n-12}
 
 Positions count observations, so with gaps "lag 12" is twelve observations back, not one year.
 
-With regressors, the model is fitted to y - X beta, where beta is the minimum-norm least-squares fit of
-the differenced y on the identically differenced X (year and month of each observation). On a gap-free
-series both regressors difference to zero, beta is 0 and the result equals the plain model.
+With regressors X (year and month of each observation), w is replaced by w - x beta, where x is X differenced like y.
+For every candidate of the four parameters, beta is the generalised least-squares estimate under those parameters: the
+minimum-norm fit of the filtered w on the filtered x. So both are estimated together. On a gap-free series both regressors
+difference to zero, beta is 0 and the result equals the plain model.
 """
 
 from __future__ import annotations
@@ -25,88 +26,133 @@ import itertools
 
 import numpy as np
 
+from .search import best_of, fit_apart, minimise, separate_minima
+
 PERIOD = 12
 MIN_N = PERIOD + 2
 BOUND = 0.99
-ITERATIONS = 40
-FIRST_STEP = 0.1
-CHUNK = 128
-_START_GRID = np.array(list(itertools.product((-0.5, 0.0, 0.5), repeat=4)), dtype=np.float64)
-_DIRECTIONS = np.vstack([np.eye(4), -np.eye(4)])
+STARTS = 30
+CHUNK = 512
+_LEVELS = (-0.9, 0.0, 0.9)
+_START_GRID = np.array(list(itertools.product(_LEVELS, repeat=4)), dtype=np.float64)
+_FLOOR = 1e-12
 
 
 def seasonal_diff(y: np.ndarray) -> np.ndarray:
-    return y[PERIOD + 1 :] - y[PERIOD:-1] - y[1:-PERIOD] + y[: -PERIOD - 1]
-
-
-def _residuals(W, params):
-    """W: (B, M) right-aligned differences (zeros before); params: (B, P, 4). Returns S, w_hat."""
-    B, M = W.shape
-    P = params.shape[1]
-    phi, Phi, th, Th = (params[..., i] for i in range(4))
-    pP, tT = phi * Phi, th * Th
-    Wp = np.concatenate([np.zeros((B, 14)), W], axis=1)
-    Ep = np.zeros((B, P, M + 14))
-    S = np.zeros((B, P))
+    """Differences at lags 1 and 12 along the last axis."""
+    return y[..., PERIOD + 1 :] - y[..., PERIOD:-1] - y[..., 1:-PERIOD] + y[..., : -PERIOD - 1]
+
+
+def _padded(W):
+    return np.concatenate([np.zeros((PERIOD + 1,) + W.shape[1:]), W])
+
+
+def _own_part(Wp, phi, Phi):
+    """The terms of each error that come from the differences themselves."""
+    return Wp[13:] - phi * Wp[12:-1] - Phi * Wp[1:-12] + phi * Phi * Wp[:-13]
+
+
+def _residuals(W, x):
+    """One-step errors (M, ...) of the differences W (M, ...) under parameters x (4, ...), and the next difference (...)."""
+    phi, Phi, th, Th = x
+    Wp = _padded(W)
+    with np.errstate(over="ignore", invalid="ignore"):
+        E = _padded(_own_part(Wp, phi, Phi))
+        tT = th * Th
+        for t in range(13, len(E)):
+            E[t] -= th * E[t - 1] + Th * E[t - 12] + tT * E[t - 13]
+        ahead = phi * Wp[-1] + Phi * Wp[-12] - phi * Phi * Wp[-13] + th * E[-1] + Th * E[-12] + tT * E[-13]
+    return E[13:], ahead
+
+
+def _slopes(W, x):
+    """Sum of squared errors (R,) of W (M, R) under x (4, R), and its derivatives (4, R)."""
+    phi, Phi, th, Th = x
+    Wp = _padded(W)
     with np.errstate(over="ignore", invalid="ignore"):
-        for t in range(M):
-            i = t + 14
-            e = (
-                Wp[:, i, None] - phi * Wp[:, i - 1, None] - Phi * Wp[:, i - 12, None] + pP * Wp[:, i - 13, None]
-                - th * Ep[:, :, i - 1] - Th * Ep[:, :, i - 12] - tT * Ep[:, :, i - 13]
-            )
-            Ep[:, :, i] = e
-            S += e * e
-        n = M + 14
-        w_hat = (
-            phi * Wp[:, n - 1, None] + Phi * Wp[:, n - 12, None] - pP * Wp[:, n - 13, None]
-            + th * Ep[:, :, n - 1] + Th * Ep[:, :, n - 12] + tT * Ep[:, :, n - 13]
-        )
-    S = np.where(np.isfinite(S), S, np.inf)
-    return S, w_hat
-
-
-def _fit_chunk(ws):
-    B = len(ws)
-    M = max(len(w) for w in ws)
-    W = np.zeros((B, M))
-    for i, w in enumerate(ws):
-        W[i, M - len(w) :] = w
-    grid = np.broadcast_to(_START_GRID, (B,) + _START_GRID.shape)
-    S, _ = _residuals(W, grid)
-    k = np.argmin(S, axis=1)
-    x = _START_GRID[k].copy()
-    cur = S[np.arange(B), k]
-    h = np.full(B, FIRST_STEP)
-    for _ in range(ITERATIONS):
-        cand = np.clip(x[:, None, :] + h[:, None, None] * _DIRECTIONS[None], -BOUND, BOUND)
-        Sc, _ = _residuals(W, cand)
-        j = np.argmin(Sc, axis=1)
-        sb = Sc[np.arange(B), j]
-        better = sb < cur
-        x = np.where(better[:, None], cand[np.arange(B), j], x)
-        cur = np.where(better, sb, cur)
-        h = np.where(better, h, h / 2.0)
-    S, w_hat = _residuals(W, x[:, None, :])
-    return np.where(np.isfinite(S[:, 0]), w_hat[:, 0], np.nan)
-
-
-def _seasonal_forecast(ys):
+        E = _padded(_own_part(Wp, phi, Phi))
+        D = np.zeros((len(E), 4, W.shape[1]))
+        D[13:, 0] = Phi * Wp[:-13] - Wp[12:-1]
+        D[13:, 1] = phi * Wp[:-13] - Wp[1:-12]
+        tT = th * Th
+        for t in range(13, len(E)):
+            D[t, 2] = -E[t - 1] - Th * E[t - 13]
+            D[t, 3] = -E[t - 12] - th * E[t - 13]
+            E[t] -= th * E[t - 1] + Th * E[t - 12] + tT * E[t - 13]
+            D[t] -= th * D[t - 1] + Th * D[t - 12] + tT * D[t - 13]
+        return (E * E).sum(axis=0), 2.0 * (E[:, None] * D).sum(axis=0)
+
+
+def _without_regressors(W, X, x):
+    """W - X beta and beta (K, R): generalised least squares under x (4, R). W is (M, R), X is (M, K, R)."""
+    filtered, _ = _residuals(np.concatenate([W[:, None], X], axis=1), x[:, None])
+    filtered = np.where(np.isfinite(filtered).all(axis=(0, 1)), filtered, 0.0)
+    beta = np.einsum("rkm,mr->kr", np.linalg.pinv(filtered[:, 1:].transpose(2, 0, 1), rcond=1e-9), filtered[:, 0])
+    return W - (X * beta).sum(axis=1), beta
+
+
+def _packed(rows):
+    """Arrays (..., m), at the end of one array (M, ..., rows) with zeros before the shorter ones."""
+    M = max(r.shape[-1] for r in rows)
+    return np.stack([np.concatenate([np.zeros(r.shape[:-1] + (M - r.shape[-1],)), r], axis=-1).T for r in rows], axis=-1)
+
+
+def _fit_chunk(items):
+    """Next seasonal difference per item. An item is (w, x, x_next): differences (m,), those of K regressors (K, m), (K,)."""
+    W, X = _packed([w for w, _, _ in items]), _packed([x for _, x, _ in items])
+    M, B = W.shape
+    scale = np.sqrt((W * W).mean(axis=0))
+    scale[scale == 0] = 1.0
+    W = W / scale
+    with_x = np.flatnonzero(np.any(X != 0, axis=(0, 1)))
+
+    def adjusted(own, x):
+        """The differences of the series numbered ``own`` less their regressors' part, which most series do not have."""
+        out = W[:, own]
+        some = np.flatnonzero(np.isin(own, with_x))
+        if len(some):
+            out[:, some] = _without_regressors(out[:, some], X[:, :, own[some]], x[:, some])[0]
+        return out
+
+    every = np.arange(B)
+    grid = np.empty((B, len(_START_GRID)))
+    for k, start in enumerate(_START_GRID):
+        x = np.repeat(start[:, None], B, axis=1)
+        grid[:, k] = (_residuals(adjusted(every, x), x)[0] ** 2).sum(axis=0)
+    series, start = separate_minima(grid.reshape((B,) + (len(_LEVELS),) * 4), STARTS)
+
+    def evaluate(rows, x):
+        S, slope = _slopes(adjusted(series[rows], x.T), x.T)
+        S = S / M + _FLOOR
+        return M * np.log(S), (slope / S).T
+
+    box = np.full(4, BOUND)
+    x = best_of(series, *minimise(evaluate, _START_GRID[start], -box, box), B)[1].T
+    w_hat = _residuals(adjusted(every, x), x)[1]
+    if len(with_x):
+        beta = _without_regressors(W[:, with_x], X[:, :, with_x], x[:, with_x])[1]
+        w_hat[with_x] += (beta * np.stack([items[i][2] for i in with_x], axis=-1)).sum(axis=0)
+    return (w_hat * scale,)
+
+
+def _seasonal_forecast(ys, regressors):
+    """Forecasts of all series; ``regressors`` holds a (K, n + 1) array per series, the last column for the month ahead."""
     out = np.full(len(ys), np.nan)
     todo = [i for i, y in enumerate(ys) if len(y) >= MIN_N and np.all(np.isfinite(y))]
     todo.sort(key=lambda i: len(ys[i]))
     for s in range(0, len(todo), CHUNK):
         idx = todo[s : s + CHUNK]
-        ws = [seasonal_diff(ys[i]) for i in idx]
-        w_hat = _fit_chunk(ws)
-        for j, i in enumerate(idx):
+        xs = [seasonal_diff(regressors[i]) for i in idx]
+        items = [(seasonal_diff(ys[i]), x[:, :-1], x[:, -1]) for i, x in zip(idx, xs)]
+        (w_hat,) = fit_apart(_fit_chunk, items, 1)
+        for i, w in zip(idx, w_hat):
             y = ys[i]
-            out[i] = w_hat[j] + y[-1] + y[-PERIOD] - y[-PERIOD - 1]
+            out[i] = w + y[-1] + y[-PERIOD] - y[-PERIOD - 1]
     return out
 
 
 def forecast_sarima(ys, ts=None, metric=None, keys=None):
-    return _seasonal_forecast(ys)
+    return _seasonal_forecast(ys, [np.zeros((0, len(y) + 1)) for y in ys])
 
 
 def calendar_matrix(t: np.ndarray) -> np.ndarray:
@@ -116,16 +162,5 @@ def calendar_matrix(t: np.ndarray) -> np.ndarray:
 
 
 def forecast_sarimax(ys, ts, metric=None, keys=None):
-    """Seasonal ARIMA on y - X beta with the calendar year and month as regressors."""
-    resid, x_next_beta = [], np.zeros(len(ys))
-    for i, (y, t) in enumerate(zip(ys, ts)):
-        if len(y) < MIN_N:
-            resid.append(y)
-            continue
-        X = calendar_matrix(t)
-        wx = np.column_stack([seasonal_diff(X[:, 0]), seasonal_diff(X[:, 1])])
-        wy = seasonal_diff(y)
-        beta = np.linalg.lstsq(wx, wy, rcond=None)[0] if np.any(wx != 0) else np.zeros(2)
-        resid.append(y - X @ beta)
-        x_next_beta[i] = calendar_matrix(np.array([t[-1] + 1]))[0] @ beta
-    return _seasonal_forecast(resid) + x_next_beta
+    """Seasonal ARIMA with the calendar year and month of each observation, and of the month ahead, as regressors."""
+    return _seasonal_forecast(ys, [calendar_matrix(np.append(t, t[-1:] + 1)).T for t in ts])

@@ -28,6 +28,7 @@ from .series import series_struct
 NATIVE_MODELS = ("naive", "moving_average")
 FITTED_MODELS = ("arima", "sarima", "sarimax", "lstm", "additive", "lgt")
 CLAMPED_MODELS = ("additive", "lgt")
+SEEDED_MODELS = ("lstm",)
 
 
 def model_code(name: str | None) -> str:
@@ -124,13 +125,14 @@ def _fit_batches(model: str, targets: list[str], key: str, params: dict, passthr
             for c in passthrough:
                 out[c] = pdf[c]
             keys = pdf[key].tolist()
-            for m in targets:
-                ys = [np.asarray(a, dtype=np.float64) for a in pdf[f"y_{m}"]]
-                ts = [np.asarray(a, dtype=np.int64) for a in pdf[f"t_{m}"]]
+            # Fits are vectorised over series, so all metrics go together, unless a model draws its random numbers by metric.
+            for group in [[m] for m in targets] if model in SEEDED_MODELS else [targets]:
+                ys = [np.asarray(a, dtype=np.float64) for m in group for a in pdf[f"y_{m}"]]
+                ts = [np.asarray(a, dtype=np.int64) for m in group for a in pdf[f"t_{m}"]]
                 preds = np.full(len(ys), np.nan)
                 if ys:
-                    preds = np.asarray(fit(ys, ts, metric=m, keys=keys, **params), dtype=np.float64)
-                out[pred_col(m)] = preds
+                    preds = np.asarray(fit(ys, ts, metric=group[0], keys=keys * len(group), **params), dtype=np.float64)
+                out.update(zip(map(pred_col, group), preds.reshape(len(group), -1)))
             yield pd.DataFrame(out)
 
     return run
