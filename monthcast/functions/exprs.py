@@ -18,6 +18,11 @@ def present_key(key: Column) -> Column:
     return key.isNotNull() & (key != F.lit(""))
 
 
+def plain_name(key: Column) -> Column:
+    """A name without what spellings differ in: lower case, no white space at either end."""
+    return F.lower(F.regexp_replace(key, r"(?U)^\s+|(?<!\s)\s+$", ""))
+
+
 def month_start(year: Column, month: Column) -> Column:
     """First day of (year, month)."""
     return F.make_date(year, month, F.lit(1))

@@ -171,6 +171,30 @@ def fitted_forecasts(
     return out.select(key, *cols)
 
 
+def _quantile(values: Column, q: float) -> Column:
+    """Quantile of a sorted array, interpolated linearly between its neighbours."""
+    place = (F.size(values) - 1) * F.lit(q)
+    low = F.floor(place).cast("int")
+    return F.get(values, low) + (F.get(values, F.ceil(place).cast("int")) - F.get(values, low)) * (place - low)
+
+
+def forecast_ranges(series: DataFrame, key: str = KEY, window: int = MOVING_AVERAGE_WINDOW) -> DataFrame:
+    """(key, metric, pred, low, high, errors): moving-average forecasts with the range of their past errors around them.
+
+    Each value from the second on is compared with the forecast made before it. ``low`` and ``high`` add the 10% and the 90%
+    quantile of these ``errors`` to the forecast; both are null where there are none.
+    """
+    def error(i):
+        return F.element_at("ys", i) - moving_average_of(F.slice("ys", F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window))), window)
+
+    places = F.when(F.col("n") > 1, F.sequence(F.lit(2), F.col("n"))).otherwise(F.array().cast("array<int>"))
+    s = series.select(key, "metric", moving_average_of(F.col("ys"), window).alias("pred"), F.array_sort(F.transform(places, error)).alias("_errors"))
+    return s.select(
+        key, "metric", "pred", *[(F.col("pred") + _quantile(F.col("_errors"), q)).alias(name) for name, q in (("low", 0.1), ("high", 0.9))],
+        F.size("_errors").alias("errors"),
+    )
+
+
 def clamp_nonnegative(pred: Column, metric: str) -> Column:
     """A negative forecast of a non-negative metric becomes 0; the viewer ratio is never clamped."""
     if metric not in NONNEGATIVE_METRICS:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import month_label
 from ..operators import backtest as B, diagnostics, panel as P, ranking, recommend as R, series as S
-from ..operators.forecast import eligibility, forecast_by_name, forecast_histories
+from ..operators.forecast import eligibility, forecast_by_name, forecast_histories, forecast_ranges as ranges_of
+from ..operators.names import suggest_names
 from ..operators.recommend import PAGE_TARGETS, PAGE_WEIGHTS
 from ..operators.settings import resolve_settings, validate_run_settings as validate
 from ..schema import (
@@ -84,6 +85,12 @@ def game_history_lookup(spark: SparkSession, root: str) -> DataFrame:
     return P.history_lookup(T.lookups(spark, root), _histories(spark, root, rank=True))
 
 
+def suggest_game_names(spark: SparkSession, root: str) -> DataFrame:
+    """For each requested name that is no game, the game that was most likely meant."""
+    games = _histories(spark, root, metrics=()).select(KEY, F.col("n_rows").alias("months"))
+    return suggest_names(T.lookups(spark, root), games)
+
+
 # Series features -------------------------------------------------------------------------------------
 
 
@@ -160,6 +167,11 @@ def forecast_by_model_name(spark: SparkSession, root: str, name: str | None = "m
     return forecast_by_name(_histories(spark, root, targets), name, list(targets))
 
 
+def forecast_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Moving-average forecasts with the range that past errors of the same series suggest."""
+    return ranges_of(_series(spark, root))
+
+
 def forecast_as_of_cutoff(spark: SparkSession, root: str, cutoff: str = "2024-12-01") -> DataFrame:
     """Moving-average forecasts made from panel months up to ``cutoff`` only."""
     c = F.to_date(F.lit(cutoff))
