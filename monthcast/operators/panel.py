@@ -26,13 +26,13 @@ from ..schema import DATE, KEY, METRICS
 REQUEST_SLICES = 64
 
 
-def kept_lines(raw: DataFrame, key: str = KEY, metrics=METRICS, rank: bool = True) -> DataFrame:
+def kept_lines(raw: DataFrame, key: str = KEY, metrics=METRICS, rank: bool = True, also=()) -> DataFrame:
     """Listing lines the panel keeps: key, Year and Month present, each (src_file, src_line) once.
 
     Copies of a line are identical in every column, so removing them is a ``distinct`` over the
     pruned columns: a hash aggregate keyed by the whole row, combined map-side before its shuffle.
     """
-    cols = [key, "Year", "Month", *(["Rank"] if rank else []), *metrics, "src_file", "src_line"]
+    cols = [key, "Year", "Month", *(["Rank"] if rank else []), *metrics, "src_file", "src_line", *also]
     return (
         raw.select(*cols)
         .where(present_key(F.col(key)) & F.col("Year").isNotNull() & F.col("Month").isNotNull())

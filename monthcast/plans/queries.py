@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.exprs import month_label
 from ..operators import backtest as B, diagnostics, panel as P, ranking, recommend as R, series as S
 from ..operators.forecast import eligibility, forecast_by_name, forecast_histories, forecast_ranges as ranges_of
+from ..operators.history import panel_history as states_of
 from ..operators.names import suggest_names
 from ..operators.recommend import PAGE_TARGETS, PAGE_WEIGHTS
 from ..operators.settings import resolve_settings, validate_run_settings as validate
@@ -48,6 +49,11 @@ def build_monthly_panel(spark: SparkSession, root: str) -> DataFrame:
     return _panel(spark, root)
 
 
+def panel_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each (Game, month) of the panel went through as listing lines landed."""
+    return states_of(T.listing_rows(spark, root))
+
+
 def distinct_entities(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty game name of the raw listings: the choices of the game selector."""
     return P.distinct_entities(T.listing_rows(spark, root))
