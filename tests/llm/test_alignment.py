@@ -24,11 +24,13 @@ def files():
     return folder
 
 
+# Byte-level vocabularies write printable Latin-1 characters as themselves and count up from 256 for the other bytes.
+PRINTABLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
+BYTES = {chr(b): b for b in PRINTABLE} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
+
 def decoded(token):
-    """Bytes of a byte-level vocabulary entry: printable Latin-1 characters are themselves, the others count up from 256."""
-    own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255]
-    chars = {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in own)}
-    return bytes(chars[c] for c in token)
+    return bytes(BYTES[c] for c in token)
 
 
 def plain_alignment(texts, folder):
