@@ -132,3 +132,16 @@ def test_lstm_is_reproducible_and_independent_of_batching():
     one = L.forecast_lstm(ys, keys=keys, metric="Avg_viewers")
     rev = L.forecast_lstm(ys[::-1], keys=keys[::-1], metric="Avg_viewers")[::-1]
     np.testing.assert_allclose(one, rev, rtol=1e-5)
+
+
+def test_lstm_passes_reuse_their_arrays():
+    rng = np.random.default_rng(1)
+    params = [np.stack([p]) for p in L.init_params(rng, units=4)]
+    space = L.workspace(1, 3, 7, 4)
+    for _ in range(2):
+        X = rng.uniform(size=(1, 3, 7)).astype(np.float32)
+        out, cache = L.forward(params, X, space)
+        assert cache is space
+        np.testing.assert_array_equal(out, L.forward(params, X)[0])
+        for got, want in zip(L.backward(params, X, cache, out), L.backward(params, X, L.forward(params, X)[1], out)):
+            np.testing.assert_array_equal(got, want)
