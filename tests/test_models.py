@@ -145,3 +145,29 @@ def test_lstm_passes_reuse_their_arrays():
         np.testing.assert_array_equal(out, L.forward(params, X)[0])
         for got, want in zip(L.backward(params, X, cache, out), L.backward(params, X, L.forward(params, X)[1], out)):
             np.testing.assert_array_equal(got, want)
+
+
+def test_additive_finds_the_mode_with_few_systems(monkeypatch):
+    from monthcast.models import additive as A
+
+    rng = np.random.default_rng(2)
+    ys = [np.cumsum(np.cumsum(rng.normal(size=n))) + 50 for n in range(2, 82)]
+    ts = [np.arange(len(y)) + 24000 for y in ys]
+    solve, systems, fits = np.linalg.solve, [], []
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: systems.append(len(a)) or solve(a, b))
+    modes = A._posterior_modes
+    monkeypatch.setattr(A, "_posterior_modes", lambda *given: fits.append((given, modes(*given))) or fits[-1][1])
+    assert np.isfinite(A.forecast_additive(ys, ts)).all()
+    assert sum(systems) < 60 * len(ys)
+    for (X, z, sigma, changes), beta in fits:
+        weight = np.full(X.shape[2], 1 / A.SEASON_SCALE**2)
+        weight[:2], weight[changes] = 1 / A.TREND_SCALE**2, 0.0
+
+        def loss(b):
+            misfit = ((z - np.einsum("bmk,bk->bm", X, b)) ** 2).sum(axis=1) / sigma**2
+            return misfit + b**2 @ weight + 2 * np.abs(b[:, changes]).sum(axis=1) / A.CHANGEPOINT_SCALE
+
+        least = loss(beta)
+        for k in range(X.shape[2]):
+            for step in (-1e-3, 1e-3):
+                assert (loss(beta + step * np.eye(X.shape[2])[k]) >= least - 1e-6 * np.maximum(1, least)).all()
