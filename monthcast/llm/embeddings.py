@@ -2,6 +2,9 @@
 
 Vectors are dealt over shards with one small-world graph each, and every vector queries every shard. Before that, each
 shard is audited once with a fixed number of true links; the beam of its searches widens until enough of them are found.
+
+Shards and blocks of queries are sized by the numbers they hold, so a task needs the same memory however many or wide the vectors are.
+Graphs travel as short pieces, as one value would have to fit in memory several times over.
 """
 
 from __future__ import annotations
@@ -18,9 +21,12 @@ from monthcast.llm.common import components, stored
 from monthcast.llm.hnsw import SmallWorld
 
 MIN_COSINE = 0.95
-SHARD_ROWS = 1_000_000
+#: Components of all vectors of a shard or a block of queries: 200,000 vectors of 64.
+PART_VALUES = 12_800_000
 LEAST_SHARDS = 4
-QUERY_ROWS = 8_000
+#: Smaller tables have blocks of QUERY_ROWS, up to SMALL_BLOCKS of them, so that all cores have work.
+QUERY_ROWS, SMALL_BLOCKS = 8_000, 8
+PIECE_BYTES = 4096
 BEAM = 32
 MIN_RECALL = 0.97
 AUDITED_LINKS = 1_000
@@ -38,6 +44,19 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table["id"].to_numpy()[order], table["copies"].to_numpy()[order], v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
+def graph_pieces(ids: np.ndarray, copies: np.ndarray, x: np.ndarray, graph: SmallWorld) -> list[bytes]:
+    """A shard with its graph in pieces. The graph's own copy of the vectors is left out."""
+    whole = memoryview(pickle.dumps((ids, copies, x, graph.order, graph.sizes, graph.links), protocol=5))
+    return [bytes(whole[at : at + PIECE_BYTES]) for at in range(0, len(whole), PIECE_BYTES)]
+
+
+def joined_graph(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, SmallWorld]:
+    """Ids, numbers of copies, unit vectors and graph of a shard from its rows (place, piece)."""
+    pieces = table["piece"].to_pylist()
+    ids, copies, x, order, sizes, links = pickle.loads(b"".join([pieces[k] for k in np.argsort(table["place"].to_numpy())]))
+    return ids, copies, x, SmallWorld.of_parts(x, order, sizes, links)
+
+
 def _lowest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every id in the pairs (a, b), the lowest id that the pairs connect it with."""
     ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -116,21 +135,24 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     rows = stored(rows.withColumn("v", F.when(finite & F.col("vec_id").isNotNull(), F.col("v"))))
     classes = rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     classes = stored(classes.withColumn("size", F.size("v")))
-    n = classes.count()
-    shards, blocks = max(LEAST_SHARDS, math.ceil(n / SHARD_ROWS)), max(1, math.ceil(n / QUERY_ROWS))
+    n, values = classes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    parts = math.ceil(values / PART_VALUES)
+    shards, blocks = max(LEAST_SHARDS, parts), max(1, parts, min(SMALL_BLOCKS, math.ceil(n / QUERY_ROWS)))
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         ids, copies, x = _matrix(table)
-        return pa.table({"size": [key[0].as_py()], "shard": [key[1].as_py()], "graph": [pickle.dumps((ids, copies, x, SmallWorld(x)))]}, pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("graph", pa.binary())]))
+        pieces = graph_pieces(ids, copies, x, SmallWorld(x))
+        every = lambda k: pa.array(np.full(len(pieces), key[k].as_py(), np.int32))
+        return pa.table({"size": every(0), "shard": every(1), "place": pa.array(np.arange(len(pieces), dtype=np.int32)), "piece": pa.array(pieces, pa.binary())})
 
     placed = classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    graphs = stored(placed.groupBy("size", "shard").applyInArrow(build, "size int, shard int, graph binary"))
+    graphs = stored(placed.groupBy("size", "shard").applyInArrow(build, "size int, shard int, place int, piece binary"))
 
     def audit(key: tuple, queries: pa.Table, graph: pa.Table) -> pa.Table:
         schema = pa.schema([("size", pa.int32()), ("shard", pa.int32()), ("beam", pa.int32())])
         if not graph.num_rows:
             return schema.empty_table()
-        ids, _, y, world = pickle.loads(graph["graph"][0].as_py())
+        ids, _, y, world = joined_graph(graph)
         own, _, x = _matrix(queries) if queries.num_rows else (ids[:0], None, y[:0])
         return pa.table([[key[0].as_py()], [key[1].as_py()], [audited_beam(world, ids, own, x, min_cosine)]], schema=schema)
 
@@ -143,7 +165,7 @@ def near_embeddings(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         schema = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("lowest", pa.int64())])
         if not queries.num_rows or not graph.num_rows:
             return schema.empty_table()
-        (own, _, x), (ids, copies, y, world) = _matrix(queries), pickle.loads(graph["graph"][0].as_py())
+        (own, _, x), (ids, copies, y, world) = _matrix(queries), joined_graph(graph)
         q, v = search_shard(world, y, x, min_cosine, graph["beam"][0].as_py())
         other = own[q] != ids[v]
         q, v = q[other], v[other]

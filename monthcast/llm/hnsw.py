@@ -25,6 +25,14 @@ class SmallWorld:
             self._insert(done, upto, beam)
             done = upto
 
+    @classmethod
+    def of_parts(cls, x: np.ndarray, order: np.ndarray, sizes: list[int], links: list[np.ndarray]) -> SmallWorld:
+        """The graph over `x` that had this order, these sizes and links."""
+        graph = cls.__new__(cls)
+        graph.order, graph.sizes, graph.links = order, sizes, links
+        graph.x = x.astype(np.float32)[order]
+        return graph
+
     def _insert(self, start: int, stop: int, beam: int) -> None:
         """Add nodes start..stop to every layer that holds them: the nodes before are searched, the new ones compared directly."""
         for layer in reversed(range(len(self.sizes))):

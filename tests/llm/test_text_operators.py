@@ -233,6 +233,16 @@ def test_embedding_links_match_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (n[i], c, c == i) for i, c in want.items()}
 
 
+def test_embedding_tasks_hold_a_bounded_part(spark, monkeypatch):
+    """Many small parts find the same links as few large ones, and no row holds a whole graph."""
+    monkeypatch.setattr(embeddings, "PART_VALUES", 16 * 10)
+    longest = []
+    stored = embeddings.stored
+    monkeypatch.setattr(embeddings, "stored", lambda df: [out := stored(df), "piece" in df.columns and longest.append(out.selectExpr("max(length(piece))", "count(distinct shard)").first())][0])
+    test_embedding_links_match_all_pairs(spark)
+    assert longest[0][0] <= embeddings.PIECE_BYTES and longest[0][1] > embeddings.LEAST_SHARDS
+
+
 @pytest.mark.parametrize("asking", [0, 600])
 def test_the_audit_widens_the_beam_of_a_weak_graph(asking):
     """Also where hardly any of the vectors that ask have a link in the shard."""
