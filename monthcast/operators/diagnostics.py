@@ -40,12 +40,11 @@ def arima_parameters(series: DataFrame, min_n: int = 10, key: str = KEY) -> Data
 
 def _adf_rows(key: str, alpha: float):
     def run(batches):
-        from ..models.adf import adf
+        from ..models.adf import adf_many
 
         for pdf in batches:
             stat, lag, pv, flag = [], [], [], []
-            for a in pdf["ys"]:
-                r = adf(np.asarray(a, dtype=np.float64))
+            for r in adf_many(pdf["ys"].tolist()):
                 tau, used, p = r if r is not None else (None, None, None)
                 stat.append(tau)
                 lag.append(used)

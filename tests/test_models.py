@@ -171,3 +171,28 @@ def test_additive_finds_the_mode_with_few_systems(monkeypatch):
         for k in range(X.shape[2]):
             for step in (-1e-3, 1e-3):
                 assert (loss(beta + step * np.eye(X.shape[2])[k]) >= least - 1e-6 * np.maximum(1, least)).all()
+
+
+def test_adf_tests_series_of_one_length_together(monkeypatch):
+    from monthcast.models import adf as A
+
+    rng = np.random.default_rng(4)
+    ys = [np.cumsum(rng.normal(size=n)) for n in (4, 7, 12, 40, 90) for _ in range(50)] + [np.full(12, 3.0), np.array([1.0, np.nan] * 6)]
+    alone = [A.adf(y) for y in ys]
+    qr, calls = np.linalg.qr, []
+    monkeypatch.setattr(np.linalg, "qr", lambda *a, **k: calls.append(1) or qr(*a, **k))
+    together = A.adf_many(ys)
+    assert len(calls) < 50 and together[-2:] == [None, None]
+    for one, other in zip(alone, together):
+        assert (one is None) == (other is None) and (one is None or one == pytest.approx(other, rel=1e-9))
+    for y, got in zip(ys, together):  # the lag order with the lowest score by plain least squares
+        if got is None:
+            continue
+        most, d = A._max_lag(len(y)), np.diff(y)
+        rows = len(d) - most
+        scores = []
+        for p in range(min(most, rows - 3) + 1):
+            X = np.column_stack([np.ones(rows), y[-rows - 1 : -1], *[d[most - j : len(d) - j] for j in range(1, p + 1)]])
+            rest = d[-rows:] - X @ np.linalg.lstsq(X, d[-rows:], rcond=None)[0]
+            scores.append(rows * np.log(rest @ rest / rows) + 2 * (p + 2))
+        assert got[1] == int(np.argmin(scores))
