@@ -196,3 +196,17 @@ def test_adf_tests_series_of_one_length_together(monkeypatch):
             rest = d[-rows:] - X @ np.linalg.lstsq(X, d[-rows:], rcond=None)[0]
             scores.append(rows * np.log(rest @ rest / rows) + 2 * (p + 2))
         assert got[1] == int(np.argmin(scores))
+
+
+@pytest.mark.parametrize("model", ["lgt", "arima"])
+def test_many_series_share_one_search(model, monkeypatch):
+    from monthcast.models import arima, smoothing
+
+    module, counts = {"lgt": smoothing, "arima": arima}[model], []
+    search = module.minimise
+    monkeypatch.setattr(module, "minimise", lambda *given: counts.append(1) or search(*given))
+    rng = np.random.default_rng(6)
+    ys = [np.cumsum(rng.normal(size=n)) + 20 for n in rng.integers(5, 12, 1200)]
+    got = kernel(model)(ys)
+    assert len(counts) == 1
+    np.testing.assert_allclose(got[:40], kernel(model)(ys[:40]), rtol=1e-5)
