@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import read_or_empty
+from ..session import batch_limit, read_or_empty
 from ..functions.exprs import month_start, nan_to_null, present_key
 from ..operators.recommend import default_recommendations
 from ..schema import DATE, KEY, METRICS
@@ -129,16 +129,14 @@ def run_listing_stream(
     store: str,
     checkpoint: str,
     outputs: tuple[str, ...] = (PANEL,),
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     recommend_fn=default_recommendations,
 ):
     """Process every listing file landed so far (in landing order), then stop.
 
     Re-running with the same checkpoint continues after the last processed file.
     """
-    rows = (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    )
+    rows = spark.readStream.schema(schema).options(**batch_limit(max_files_per_trigger)).parquet(landing)
     q = (
         collapse_stream(rows)
         .writeStream.outputMode("update")
