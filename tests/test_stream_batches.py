@@ -7,7 +7,8 @@ def test_small_files_share_a_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     for k in range(4):
-        (landing / f"{k}.csv").write_text("made up for the test\nno listing line\n")
+        # made up for the test: a line with a field too many
+        (landing / f"{k}.csv").write_text("Game,Year,Month\nZed,2025,4,100\n")
     for limit, batches in ((None, 1), (2, 2)):
         store = tmp_path / f"store-{limit}"
         exports.run_export_stream(spark, str(landing), "*.csv", str(store), str(tmp_path / f"checkpoint-{limit}"), limit)
