@@ -121,3 +121,15 @@ def test_short_series_stay_near_their_values(model):
     reach = np.array([np.ptp(y) + 0.15 * np.abs(y).max() for y in series])
     low, high = np.array([y.min() for y in series]), np.array([y.max() for y in series])
     assert np.all((got > low - reach) & (got < high + reach))
+
+
+def test_regression_on_two_columns_has_the_smallest_factors():
+    draw = np.random.default_rng(14)
+    w, a, b = draw.normal(size=(3, 30, 5))
+    b[:, 1] = -2.0 * a[:, 1]
+    a[:, 2] = 0.0
+    a[:, 3] = b[:, 3] = 0.0
+    found = seasonal._regression(w, a, b)
+    for k in range(5):
+        want = np.linalg.lstsq(np.column_stack([a[:, k], b[:, k]]), w[:, k], rcond=1e-9)[0]
+        np.testing.assert_allclose(found[:, k], want, atol=1e-12)
