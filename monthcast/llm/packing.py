@@ -7,7 +7,9 @@ documents. What the plan leaves over is cut and fills the remaining gaps one aft
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 from zlib import crc32
 
@@ -23,6 +25,17 @@ WINDOW = 4096
 UNIT = 64
 END_OF_TEXT = 2
 CACHED_WORDS = 1_000_000
+CACHED_PIECES = 200_000
+
+#: The rules that COMMON and PIECES follow. A tokenizer with other ones encodes every word in full.
+NORMALIZER = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+PRE_TOKENIZER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]}
+#: ASCII, Latin and Cyrillic letters, dashes, quotes and the euro sign: none of them changes or combines under NFC.
+COMMON = re.compile("[!-~\u00a1-\u024f\u0400-\u0481\u048a-\u052f\u2010-\u2027\u20ac]+")
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
 
 
 class WordTokenizer:
@@ -30,10 +43,41 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.reserved = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
+        rules = json.loads(definition)
+        self.known_rules = (rules["normalizer"], rules["pre_tokenizer"]) == (NORMALIZER, PRE_TOKENIZER)
+        model, byte_level = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+        @lru_cache(maxsize=CACHED_PIECES)
+        def piece_ids(piece: str) -> bytes:
+            if not piece.isascii():
+                piece = byte_level.pre_tokenize_str(piece)[0][0]
+            return np.array([t.id for t in model.tokenize(piece)], np.uint16).tobytes()
+
+        self.piece_ids = piece_ids
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.
+
+        Most of a full encoding is spent on normalising and splitting. Words of common letters and signs only need lower case and
+        one expression for that, so the tokenizer's model gets their pieces directly.
+        """
+        found, rest, text = [b""] * len(words), [], " ".join(words)
+        direct = self.known_rules and not any(r in text for r in self.reserved)
+        for k, word in enumerate(words):
+            if direct and COMMON.fullmatch(word):
+                found[k] = b"".join(map(self.piece_ids, PIECES.findall(word.lower())))
+            else:
+                rest.append(k)
+        if rest:
+            for k, e in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
+                found[k] = np.array(e.ids, np.uint16).tobytes()
+        return found
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 16-bit ids of each text, closed by the end-of-text id."""
@@ -45,8 +89,7 @@ class WordTokenizer:
                 self.ids, new = {}, list(set(words))
             for at in range(0, len(new), 10_000):
                 part = new[at : at + 10_000]
-                found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-                self.ids.update((w, np.array(e.ids, np.uint16).tobytes()) for w, e in zip(part, found))
+                self.ids.update(zip(part, self.encode_words([w.decode("utf-8", "replace") for w in part])))
             out.append(b"".join(map(self.ids.__getitem__, words)) + end)
         return out
 

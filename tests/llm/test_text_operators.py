@@ -194,6 +194,22 @@ def test_packing_round_trip(docs, texts):
         assert end <= packing.WINDOW
 
 
+def test_common_words_get_their_ids_without_a_full_encoding():
+    encoder = packing.WordTokenizer(packing.tokenizer_definition())
+    full = encoder.tokenizer
+    letters = [c for c in map(chr, range(33, 0x2100)) if packing.COMMON.fullmatch(c)]
+    common = [*letters, *(f"{a}{b}{a}" for a, b in zip(letters, letters[7:])), "We'll", "IT'S,", "d'été", "x²y½", "a_b__1", "İstanbul"]
+    other = ["ΣΑΣ", "e\u0301", "你好。", "a\u00a0b", "x<|endoftext|>y"]
+
+    def ids(words):
+        return [np.array(e.ids, np.uint16).tobytes() for e in full.encode_batch(words, add_special_tokens=False)]
+
+    assert encoder.encode_words([*common, *other]) == ids([*common, *other])
+    assert encoder.encode_words([*common, *other[:-1]]) == ids([*common, *other[:-1]])
+    encoder.tokenizer = None
+    assert encoder.encode([" ".join(common).encode()]) == [b"".join(ids(common)) + np.uint16(packing.END_OF_TEXT).tobytes()]
+
+
 def test_packing_keeps_documents_with_null_and_repeated_ids(spark):
     draw = random.Random(4)
     rows = [(i, sentence(draw, n)) for i, n in [(None, 40), (None, 3000), (7, 90), (7, 90), (7, 2500), (8, 10)]]
