@@ -4,6 +4,7 @@ import collections
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +174,14 @@ def test_items_with_a_fifth_of_the_words_changed_are_found(spark, size):
         assert decontaminate.drop_leaks(rows, tests).count() == 0
 
 
+def test_passages_are_sought_in_few_documents_at_a_time():
+    sizes = [0, 1, passages.BATCH_ROWS, 2 * passages.BATCH_ROWS + 3]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": range(n)}) for n in sizes]
+    small = list(passages.small_batches(batches))
+    assert max(b.num_rows for b in small) == passages.BATCH_ROWS
+    assert [i for b in small for i in b.column(0).to_pylist()] == [i for n in sizes for i in range(n)]
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
