@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from monthcast.llm.common import components, stored
+from monthcast.llm.common import components, possibly_in, stored
 
 #: Shorter lines ("Yes.", "Contents") repeat by chance and stay.
 MIN_BYTES = 20
@@ -151,7 +151,7 @@ def near_candidates(rows: DataFrame, edits: int) -> DataFrame:
 def near_lines(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     """(a, b): hashes of lines within `edits` edits. Only candidates' texts are taken out of the documents."""
     pairs = stored(near_candidates(rows, edits))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(first, "line").groupBy("doc_id").agg(F.collect_list("number").alias("numbers"))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(first, "line").groupBy("doc_id").agg(F.collect_list("number").alias("numbers")))
 
     def cut(batches):
         for batch in batches:
@@ -161,7 +161,7 @@ def near_lines(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:
                 found |= {xxh64_intdigest(line): line for n in numbers if (line := split[n].strip())}
             yield pa.RecordBatch.from_arrays([pa.array(np.array(list(found), np.uint64).view(np.int64)), pa.array(list(found.values()), pa.binary())], ["line", "text"])
 
-    texts = stored(rows.join(wanted, "doc_id").select("text", "numbers").mapInArrow(cut, "line long, text binary").dropDuplicates(["line"]))
+    texts = stored(possibly_in(rows, wanted).join(wanted, "doc_id").select("text", "numbers").mapInArrow(cut, "line long, text binary").dropDuplicates(["line"]))
 
     def verify(batches):
         for batch in batches:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthcast.llm import articles, decontaminate, embeddings, language, lines, packing, passages, quality, sharding, simhash
-from monthcast.llm.common import components
+from monthcast.llm.common import components, possibly_in
 from monthcast.llm.hnsw import SmallWorld
 from monthcast.llm.recurrent import BiLstm, padded
 
@@ -52,6 +52,13 @@ def test_components_match_label_spreading(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_filter_by_id_keeps_all_that_match_and_few_others(spark):
+    rows, ids = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id"), spark.range(-30_000, 30_000, 97).withColumnRenamed("id", "doc_id")
+    want = {r.doc_id for r in ids.collect() if -20_000 <= r.doc_id < 20_000}
+    found = [r.doc_id for r in possibly_in(rows, ids).collect()]
+    assert want <= set(found) and len(found) == len(set(found)) < len(want) + 10
+
+
 def test_simhash_groups_match_all_pairs(docs, texts):
     prints = {i: simhash.fingerprint(t, 3) for i, t in texts.items()}
     near = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 2]
