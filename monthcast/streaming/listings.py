@@ -1,19 +1,19 @@
 """Keep the monthly panel, each game's latest values and the recommendation list current while listing
 rows land, however late they arrive.
 
-One Structured Streaming query reads landed listing files:
-
-1. ``dropDuplicates(src_file, src_line)`` drops a re-delivered line even when its copies land in
-   different micro-batches (the line identities are kept in the state store; no watermark, because
-   restatements may arrive years late and no row may be dropped for lateness);
-2. a stateful (Game, ds) aggregation in update mode keeps exact running means (sum and count) and
-   the first non-null Year/Month/Rank in file order, so each micro-batch emits the new collapsed values
-   of exactly the (Game, ds) rows it changed;
-3. ``foreachBatch`` upserts those rows into merge-on-read stores under a shared folder, one directory
-   per batch id. A batch replayed after a failure overwrites its own directory, so a restart neither
-   loses nor double-counts rows. Reading a store keeps the newest version of each key.
-
-Progress (processed files, state) lives in the checkpoint folder, so a stopped query resumes where it
+One Structured Streaming query reads landed listing files. Each micro-batch
+
+1. appends its lines to a log under a shared folder, by year;
+2. finds the (Game, ds) rows they belong to, takes the earlier lines of just these rows out of the log and
+   collapses all of them like the batch panel. Copies of a line have the same game and month, so a re-delivered
+   line meets its first copy there, however many batches lie between;
+3. upserts the collapsed rows into merge-on-read stores.
+
+Log and stores have one directory per batch id. A batch replayed after a failure overwrites its own directories,
+so a restart neither loses nor double-counts rows. Reading a store keeps the newest version of each key. No state is
+held in memory between batches, so the log may be far larger than that.
+
+Progress (the processed files) lives in the checkpoint folder, so a stopped query resumes where it
 left off.
 """
 
@@ -21,42 +21,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import batch_limit, read_or_empty
-from ..functions.exprs import month_start, nan_to_null, present_key
+from ..functions.exprs import present_key
+from ..operators.panel import build_monthly_panel
 from ..operators.recommend import default_recommendations
 from ..schema import DATE, KEY, METRICS
 
+LINES = "lines"
 PANEL = "panel"
 LATEST = "latest_values"
 RECOMMENDATIONS = "recommendations"
 
-_VALUE_COLUMNS = ("Year", "Month", "Rank", *METRICS)
+_LINE_COLUMNS = (KEY, "Year", "Month", "Rank", *METRICS, "src_file", "src_line")
 
 
-def collapse_stream(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """Streaming (Game, ds) aggregation of listing rows, each line identity counted once."""
-    lines = (
-        rows.where(present_key(F.col(key)) & F.col("Year").isNotNull() & F.col("Month").isNotNull())
-        .dropDuplicates(["src_file", "src_line"])
-        .withColumn(DATE, month_start(F.col("Year"), F.col("Month")))
-    )
-    order = F.struct(F.col("src_file"), F.col("src_line"))
-    firsts = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in ("Year", "Month", "Rank")]
-    sums = []
-    for m in METRICS:
-        v = nan_to_null(F.col(m))
-        sums += [F.sum(v).alias(f"_s_{m}"), F.count(v).alias(f"_n_{m}")]
-    return lines.groupBy(key, DATE).agg(*firsts, *sums)
-
-
-def _finish_panel_rows(agg: DataFrame, key: str = KEY) -> DataFrame:
-    means = [
-        F.when(F.col(f"_n_{m}") > 0, F.col(f"_s_{m}") / F.col(f"_n_{m}")).alias(m) for m in METRICS
-    ]
-    return agg.select(
-        key, DATE, F.col("Year").cast("int"), F.col("Month").cast("int"), F.col("Rank").cast("int"), *means
-    )
+def changed_panel_rows(batch: DataFrame, store: str, batch_id: int, rank: bool = True) -> DataFrame:
+    """Add a batch to the log of lines and return the panel rows it changes, made from all their lines so far."""
+    spark, path = batch.sparkSession, f"{store}/{LINES}"
+    known = present_key(F.col(KEY)) & F.col("Year").isNotNull() & F.col("Month").isNotNull()
+    lines = batch.select(*_LINE_COLUMNS).where(known)
+    lines.write.mode("overwrite").partitionBy("Year").parquet(f"{path}/batch={batch_id:010d}")
+
+    log = spark.read.schema(StructType([*lines.schema, StructField("batch", LongType())])).parquet(path)
+    new, earlier = log.where(F.col("batch") == batch_id), log.where(F.col("batch") < batch_id)
+    years = [r["Year"] for r in new.select("Year").distinct().collect()]
+    months = new.select(KEY, "Year", "Month").distinct()
+    earlier = earlier.where(F.col("Year").isin(years)).join(months, [KEY, "Year", "Month"], "left_semi")
+    return build_monthly_panel(new.unionByName(earlier), rank=rank)
 
 
 def _write_batch(df: DataFrame, store: str, name: str, batch_id: int) -> None:
@@ -105,16 +98,17 @@ def read_recommendations(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _upsert(store: str, outputs: tuple[str, ...], recommend_fn):
-    def run(changed: DataFrame, batch_id: int) -> None:
-        rows = _finish_panel_rows(changed).persist()
-        if PANEL in outputs or RECOMMENDATIONS in outputs:
+    def run(batch: DataFrame, batch_id: int) -> None:
+        keeps_panel = PANEL in outputs or RECOMMENDATIONS in outputs
+        rows = changed_panel_rows(batch, store, batch_id, rank=keeps_panel).persist()
+        if keeps_panel:
             _write_batch(rows, store, PANEL, batch_id)
         if LATEST in outputs:
             best = rows.groupBy(KEY).agg(F.max_by(F.struct(DATE, *METRICS), F.col(DATE)).alias("r"))
             latest = best.select(KEY, F.col(f"r.{DATE}").alias("last_ds"), *[F.col(f"r.{m}").alias(m) for m in METRICS])
             _write_batch(latest, store, LATEST, batch_id)
         if RECOMMENDATIONS in outputs:
-            spark = changed.sparkSession
+            spark = batch.sparkSession
             recs = recommend_fn(read_panel(spark, store))
             _write_batch(recs, store, RECOMMENDATIONS, batch_id)
         rows.unpersist()
@@ -138,9 +132,7 @@ def run_listing_stream(
     """
     rows = spark.readStream.schema(schema).options(**batch_limit(max_files_per_trigger)).parquet(landing)
     q = (
-        collapse_stream(rows)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        rows.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_upsert(store, outputs, recommend_fn))
         .trigger(availableNow=True)
         .start()
